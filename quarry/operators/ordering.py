@@ -47,3 +47,25 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column], start: int = 0,
     w = Window.partitionBy(key).orderBy(*order)
     ranked = df.withColumn("pos", F.row_number().over(w) - 1)
     return ranked.where((F.col("pos") <= stop) & (F.col("pos") >= start)).withColumn("pos", F.col("pos").cast("int"))
+
+
+def running_sum_before(df: DataFrame, order: str, value: str, parts: int = 8) -> DataFrame:
+    """Add ``before``: the sum of ``value`` over all rows with a smaller
+    ``order`` key (keys must be distinct), without a single-task window.
+
+    Rows are range-partitioned on the key; each range's total (one number per
+    range) gives its starting offset, and a window inside each range adds
+    the local running sum. The ranged frame is checkpointed so the totals and
+    the sums see the same ranges."""
+    ranged = df.repartitionByRange(parts, order).withColumn("__pid", F.spark_partition_id()).checkpoint()
+    totals = sorted(ranged.groupBy("__pid").agg(F.sum(value).alias("t")).collect(), key=lambda r: r["__pid"])
+    offsets, run = [], 0
+    for r in totals:
+        offsets.append((r["__pid"], float(run)))
+        run += r["t"] or 0
+    spark = df.sparkSession
+    off = spark.createDataFrame(offsets or [(0, 0.0)], "__pid int, __off double")
+    w = Window.partitionBy("__pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("__loc", F.coalesce(F.sum(value).over(w), F.lit(0)))
+    return local.join(F.broadcast(off), "__pid").withColumn(
+        "before", F.col("__off") + F.col("__loc")).drop("__pid", "__off", "__loc")
