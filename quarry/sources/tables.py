@@ -44,9 +44,11 @@ def attach_partitioned(spark: SparkSession, name: str, path: str, schema: str,
 def append_with_defaults(existing_path: str, batch: DataFrame, defaults: dict[str, object],
                          column_order: list[str]) -> None:
     """Append rows that omit some columns; omitted columns take their declared
-    defaults. The batch is completed JVM-side and appended as new files, so
-    existing files are never rewritten."""
-    cols = [F.col(c) if c in batch.columns else F.lit(defaults.get(c)).alias(c) for c in column_order]
+    defaults, typed as the existing table's columns. The batch is completed
+    JVM-side and appended as new files, so existing files are never rewritten."""
+    types = {f.name: f.dataType for f in batch.sparkSession.read.parquet(existing_path).schema.fields}
+    cols = [F.col(c).cast(types[c]) if c in batch.columns else F.lit(defaults.get(c)).cast(types[c]).alias(c)
+            for c in column_order]
     batch.select(*cols).write.mode("append").parquet(existing_path)
 
 
