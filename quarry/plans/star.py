@@ -152,3 +152,77 @@ v AS (
 )
 SELECT table_name, rule, CAST(c AS BIGINT) AS violations FROM v
 """
+
+
+# Tuned layout per table: (bucketing key, sort keys). Small dimensions are left
+# unbucketed; joins broadcast them instead of co-locating them.
+TUNED_LAYOUT = {
+    "lineorder": ("lo_partkey", ["lo_orderdate"]),
+    "ssb_parts": ("p_partkey", ["p_category"]),
+    "ssb_dates": (None, ["d_datekey"]),
+    "ssb_suppliers": (None, ["s_region"]),
+    "ssb_customers": (None, ["c_city"]),
+}
+
+
+def write_tuned_star(spark: SparkSession, data_dir: str, codec: str = "zstd", buckets: int = 8) -> dict[str, str]:
+    """Rewrite the star tables bucketed on their join key and sorted on their
+    filter key; returns the catalog table name of each rewritten table."""
+    from quarry.sources.tables import write_tuned
+
+    root = run_dir(spark, "star_tuned")
+    tag = root.rsplit("-", 1)[-1]
+    names = {}
+    for t in STAR_TABLES:
+        dist, sort = TUNED_LAYOUT[t]
+        name = f"{t}_tuned_{tag}"
+        write_tuned(_t(spark, data_dir, t), name, f"{root}/{t}", dist, sort, codec, buckets)
+        names[t] = name
+    return names
+
+
+def star_queries_on(lineorder: DataFrame, dates: DataFrame, parts: DataFrame, suppliers: DataFrame,
+                    customers: DataFrame) -> dict[str, DataFrame]:
+    """The three star queries over any copy of the star tables."""
+    return {
+        "star_discount_revenue": star.discount_revenue(lineorder, dates),
+        "star_brand_revenue": star.brand_revenue(lineorder, dates, parts, suppliers),
+        "star_city_revenue": star.city_revenue(lineorder, dates, customers, suppliers),
+    }
+
+
+def star_tuned_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the star tables in the tuned layout, record the load time and
+    before/after timings of the star queries, and report rows per table."""
+    import time
+
+    t0 = time.perf_counter()
+    names = write_tuned_star(spark, data_dir)
+    load_s = time.perf_counter() - t0
+    tuned = {t: spark.table(n) for t, n in names.items()}
+    plain = {t: _t(spark, data_dir, t) for t in STAR_TABLES}
+    order = ["lineorder", "ssb_dates", "ssb_parts", "ssb_suppliers", "ssb_customers"]
+    timings = [("load", "tuned", load_s)]
+    for label, tabs in (("original", plain), ("tuned", tuned)):
+        for q, df in star_queries_on(*[tabs[t] for t in order]).items():
+            t1 = time.perf_counter()
+            df.write.format("noop").mode("overwrite").save()
+            timings.append((q, label, time.perf_counter() - t1))
+    spark.createDataFrame(timings, "step string, layout string, seconds double").write.parquet(
+        run_dir(spark, "star_tuned_timings"))
+    rows = [(t, tuned[t].count()) for t in order]
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored files, bytes and rows of the star tables, original and tuned."""
+    from quarry.sources.tables import storage_report as _report
+
+    names = write_tuned_star(spark, data_dir)
+    tables = {t: _t(spark, data_dir, t) for t in STAR_TABLES}
+    tables.update({f"{t}_tuned": spark.table(n) for t, n in names.items()})
+    return _report(spark, tables)
+
+
+STAR_TUNED_LAYOUT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in STAR_TABLES)

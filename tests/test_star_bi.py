@@ -37,3 +37,25 @@ def test_ordered_outputs(spark, sf001):
     assert keys == sorted(keys)
     rows = S.star_brand_revenue(spark, sf001).collect()
     assert [(r.d_year, r.p_brand1) for r in rows] == sorted((r.d_year, r.p_brand1) for r in rows)
+
+
+def test_tuned_layout_keeps_results(spark, sf001):
+    from tests.oracle import duck
+    got = {r.table_name: r.rows for r in S.star_tuned_layout(spark, sf001).collect()}
+    want = {r.table_name: r.rows for r in duck(S.STAR_TUNED_LAYOUT_SQL, sf001).itertuples()}
+    assert got == want
+    names = S.write_tuned_star(spark, sf001)
+    order = ["lineorder", "ssb_dates", "ssb_parts", "ssb_suppliers", "ssb_customers"]
+    tuned = S.star_queries_on(*[spark.table(names[t]) for t in order])
+    plain = S.star_queries_on(*[spark.read.parquet(f"{sf001}/{t}.parquet") for t in order])
+    for q in tuned:
+        assert sorted(tuned[q].collect()) == sorted(plain[q].collect()), q
+
+
+def test_storage_report_matches_files(spark, sf001):
+    import os
+    rep = {r.table_name: r for r in S.storage_report(spark, sf001).collect()}
+    assert set(rep) == {*S.STAR_TABLES, *[f"{t}_tuned" for t in S.STAR_TABLES]}
+    size = os.path.getsize(f"{sf001}/lineorder.parquet")
+    assert rep["lineorder"].files == 1 and rep["lineorder"].bytes == size
+    assert rep["lineorder_tuned"].rows == rep["lineorder"].rows
