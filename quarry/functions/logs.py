@@ -29,30 +29,49 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "
 _SEP = "\u0000"
 
 
-def extract_groups(line: Column, pattern: str, n_groups: int) -> Column:
-    """All capture groups of one whole-line match as an array of strings.
-
-    One regex replace renders the groups joined by NUL, then a split: two
-    regex passes per line instead of one per group. Lines that themselves
-    hold a NUL fall back to one extraction per group. Unmatched lines give
-    NULL; an unset optional group gives ''.
-    """
+def rendered_groups(line: Column, pattern: str, n_groups: int) -> Column:
+    """One regex pass: a whole-line match rendered as its groups joined by NUL;
+    an unmatched line comes back unchanged (so it holds no NUL). Lines that
+    themselves hold a NUL give NULL here and take ``slow_groups``."""
     joined = F.regexp_replace(line, pattern, _SEP.join(f"${i}" for i in range(1, n_groups + 1)))
-    fast = F.split(joined, _SEP, -1)
-    slow = F.array(*[F.regexp_extract(line, pattern, i) for i in range(1, n_groups + 1)])
-    return F.when(line.rlike(pattern), F.when(F.instr(line, _SEP) > 0, slow).otherwise(fast))
+    return F.when(F.instr(line, _SEP) == 0, joined)
+
+
+def groups_from_rendered(line: Column, rendered: Column, pattern: str, n_groups: int) -> Column:
+    """The capture groups as an array from ``rendered_groups``; NULL when the
+    line does not match. Only NUL-holding lines run one extraction per group."""
+    fast = F.when(F.instr(rendered, _SEP) > 0, F.split(rendered, _SEP, -1))
+    slow = F.when(line.rlike(pattern),
+                  F.array(*[F.regexp_extract(line, pattern, i) for i in range(1, n_groups + 1)]))
+    return F.when(rendered.isNotNull(), fast).otherwise(slow)
+
+
+def with_groups(df, line: str, pattern: str, n_groups: int, name: str = "__g"):
+    """Add the capture-group array of a whole-line match as column ``name``.
+
+    The regex runs exactly once per line: its rendered result leaves through
+    a generator (``inline`` of a one-element array), which Catalyst does not
+    see through, so filters and fields downstream work on the computed text
+    (cheap ``instr``/``split``) instead of having the regex inlined into
+    each of them."""
+    one = F.array(F.struct(*[F.col(c).alias(c) for c in df.columns],
+                           rendered_groups(F.col(line), pattern, n_groups).alias("__r")))
+    staged = df.select(F.inline(one))
+    return staged.withColumn(name, groups_from_rendered(F.col(line), F.col("__r"), pattern, n_groups)).drop("__r")
+
+
+# Leading "dd/MMM/yyyy:" of a logged time.
+LOGGED_DATE_PATTERN = r"^\d{1,2}/[A-Za-z]{3}/\d{4}:"
 
 
 def logged_date_parts(time_text: Column) -> tuple[Column, Column, Column]:
-    """(year, month, day) read from ``dd/MMM/yyyy:...`` as written, no zone shift."""
-    rx = r"^(\d{1,2})/([A-Za-z]{3})/(\d{4}):"
-    day = F.regexp_extract(time_text, rx, 1)
-    mon = F.regexp_extract(time_text, rx, 2)
-    year = F.regexp_extract(time_text, rx, 3)
+    """(year, month, day) read from ``dd/MMM/yyyy:...`` as written, no zone
+    shift; NULLs when the text does not start that way."""
+    ok = time_text.rlike(LOGGED_DATE_PATTERN)
+    parts = F.split(time_text, "[/:]", 4)
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    month = F.array_position(months, mon).cast("int")
     return (
-        F.when(year != "", year.cast("int")),
-        F.when(month > 0, month),
-        F.when(day != "", day.cast("int")),
+        F.when(ok, F.get(parts, 2).cast("int")),
+        F.when(ok, F.array_position(months, F.get(parts, 1)).cast("int")),
+        F.when(ok, F.get(parts, 0).cast("int")),
     )

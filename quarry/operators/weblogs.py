@@ -10,8 +10,8 @@ from quarry.functions.logs import (
     COMBINED_LOG_PATTERN,
     LENIENT_LOG_FIELDS,
     LENIENT_LOG_PATTERN,
-    extract_groups,
     logged_date_parts,
+    with_groups,
 )
 
 
@@ -23,7 +23,8 @@ def parse_access_log(df: DataFrame, col: str = "line", keep: list[str] | None =
     row with NULL fields and ``matched = false``. Narrow: no shuffle.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != col]
-    g = extract_groups(F.col(col), COMBINED_LOG_PATTERN, len(COMBINED_LOG_FIELDS))
+    df = with_groups(df.select(*keep, col), col, COMBINED_LOG_PATTERN, len(COMBINED_LOG_FIELDS))
+    g = F.col("__g")
     fields = []
     for i, name in enumerate(COMBINED_LOG_FIELDS):
         v = g.getItem(i)
@@ -38,7 +39,8 @@ def parse_access_log_raw(df: DataFrame, col: str = "line", keep: list[str] | Non
     An unmatched line gives NULL in all nine fields.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != col]
-    g = extract_groups(F.col(col), LENIENT_LOG_PATTERN, 10)
+    df = with_groups(df.select(*keep, col), col, LENIENT_LOG_PATTERN, 10)
+    g = F.col("__g")
     pair_present = g.getItem(7) != ""
     out = []
     for i, name in enumerate(LENIENT_LOG_FIELDS):
