@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering, search
-from quarry.session import read_table, run_dir
+from quarry.session import read_table, run_dir, spread
 
 DEFAULT_QUERY = "the river"
 DEFAULT_PHRASE = "of the"
@@ -14,7 +14,7 @@ LSA_FEATURES = 1024
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return spread(read_table(spark, data_dir, "documents"))
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as ops
-from quarry.session import read_table, run_dir
+from quarry.session import read_table, run_dir, spread
 from quarry.sources.files import read_delimited, write_delimited
 
 
 def word_count(spark: SparkSession, data_dir: str, tokenizer: str = "alnum") -> DataFrame:
     """Token counts over all lines of all documents, stored as tab-separated text."""
-    counts = ops.word_count(read_table(spark, data_dir, "documents").select("text"), "text", tokenizer)
+    counts = ops.word_count(spread(read_table(spark, data_dir, "documents").select("text")), "text", tokenizer)
     out = run_dir(spark, "word_count")
     write_delimited(counts, out, "\t")
     return read_delimited(spark, out, "\t", "word string, count bigint")
@@ -34,7 +34,7 @@ def sum_values(_key: str, values: list[int]) -> int:
 
 def word_count_user_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count through user map and reduce functions."""
-    docs = read_table(spark, data_dir, "documents").select("text")
+    docs = spread(read_table(spark, data_dir, "documents").select("text"))
     out = ops.map_reduce(docs, "text", alnum_pairs, sum_values)
     return out.select(F.col("key").alias("word"), F.col("value").alias("count"))
 

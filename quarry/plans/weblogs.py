@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions.logs import COMBINED_LOG_FIELDS, COMBINED_LOG_PATTERN, LENIENT_LOG_PATTERN
 from quarry.operators import weblogs as ops
-from quarry.session import read_table, run_dir
+from quarry.session import read_table, run_dir, spread
 from quarry.sources.files import read_delimited, write_delimited
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_lines")
+    return spread(read_table(spark, data_dir, "access_lines"))
 
 
 def parsed_log(spark: SparkSession, data_dir: str) -> DataFrame:

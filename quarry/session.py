@@ -64,3 +64,14 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["build_session", "read_table", "scratch_root", "run_dir", "is_local_path", "local_path"]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one input split per core.
+
+    A scan of few large row groups yields fewer partitions than the cluster
+    has cores; then the rows are dealt round-robin over the default
+    parallelism. Scans that already have enough splits (any large input)
+    are returned unchanged, so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
