@@ -115,26 +115,17 @@ def transform_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema:
 def assign_ids(keys: DataFrame, key: str, existing: DataFrame | None = None, parts: int = 8) -> DataFrame:
     """Dense ids for new keys after the current maximum, in ascending key order.
 
-    New keys are range-partitioned and sorted; the per-partition counts (one
-    number per partition) give each partition its starting offset, and a row's
-    id is max + offset + its index in the partition. The ranged frame is
-    checkpointed so counting and numbering see the same partitioning.
+    The position of each new key in key order comes from range partitions
+    with per-range offsets (``ordering.positions``), so no single task sees
+    all keys; existing keys keep their ids.
     """
+    from quarry.operators.ordering import positions
+
     spark = keys.sparkSession
     distinct = keys.select(F.col(key).alias("cookie")).where(F.col("cookie").isNotNull()).distinct()
     if existing is None:
         existing = spark.createDataFrame([], "cookie string, id bigint")
     top = existing.select(F.max("id")).first()[0] or 0
     new = distinct.join(existing.select("cookie"), "cookie", "left_anti")
-    ranged = new.repartitionByRange(parts, "cookie").sortWithinPartitions("cookie").withColumn(
-        "pid", F.spark_partition_id()).withColumn(
-        "idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).checkpoint()
-    counts = ranged.groupBy("pid").count().collect()
-    offsets, run = {}, 0
-    for r in sorted(counts, key=lambda r: r["pid"]):
-        offsets[r["pid"]] = run
-        run += r["count"]
-    off_df = spark.createDataFrame(list(offsets.items()) or [(0, 0)], "pid int, off bigint")
-    numbered = ranged.join(F.broadcast(off_df), "pid").select(
-        "cookie", (F.lit(top) + F.col("off") + F.col("idx") + 1).alias("id"))
+    numbered = positions(new, ["cookie"], parts).select("cookie", (F.lit(top) + F.col("position") + 1).alias("id"))
     return existing.join(distinct, "cookie", "left_semi").select("cookie", "id").unionByName(numbered)

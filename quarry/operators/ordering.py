@@ -45,8 +45,9 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column], start: int = 0,
     first ``stop + 1`` rows in every map task before the shuffle, so a key
     holding a large share of all rows ships only a few rows."""
     w = Window.partitionBy(key).orderBy(*order)
-    ranked = df.withColumn("pos", F.row_number().over(w) - 1)
-    return ranked.where((F.col("pos") <= stop) & (F.col("pos") >= start)).withColumn("pos", F.col("pos").cast("int"))
+    ranked = df.withColumn("__rn", F.row_number().over(w))
+    kept = ranked.where((F.col("__rn") <= stop + 1) & (F.col("__rn") >= start + 1))
+    return kept.withColumn("pos", (F.col("__rn") - 1).cast("int")).drop("__rn")
 
 
 def running_sum_before(df: DataFrame, order: str, value: str, parts: int = 8) -> DataFrame:
@@ -69,3 +70,22 @@ def running_sum_before(df: DataFrame, order: str, value: str, parts: int = 8) ->
     local = ranged.withColumn("__loc", F.coalesce(F.sum(value).over(w), F.lit(0)))
     return local.join(F.broadcast(off), "__pid").withColumn(
         "before", F.col("__off") + F.col("__loc")).drop("__pid", "__off", "__loc")
+
+
+def positions(df: DataFrame, order: list[str], parts: int = 8, name: str = "position") -> DataFrame:
+    """0-based position of every row in a total order, without a window over
+    one partition: rows are range-partitioned on the order, each range is
+    sorted, and each range's row count (one number per range) gives its
+    offset. The ranged frame is checkpointed so counts and numbering see the
+    same ranges. The order must be total (add a tie-breaker)."""
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn(
+        "__pid", F.spark_partition_id()).withColumn(
+        "__idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))).checkpoint()
+    counts = sorted(ranged.groupBy("__pid").count().collect(), key=lambda r: r["__pid"])
+    offsets, run = [], 0
+    for r in counts:
+        offsets.append((r["__pid"], run))
+        run += r["count"]
+    off = df.sparkSession.createDataFrame(offsets or [(0, 0)], "__pid int, __off bigint")
+    return ranged.join(F.broadcast(off), "__pid").withColumn(
+        name, F.col("__off") + F.col("__idx")).drop("__pid", "__off", "__idx")

@@ -87,12 +87,15 @@ def strong_pairs(corr: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def index_values(df: DataFrame, col: str) -> DataFrame:
     """Category value -> index, most frequent first, ties by value (the
-    StringIndexer order). The ranking runs over one row per distinct value."""
-    from pyspark.sql import Window
-
-    counts = df.groupBy(F.col(col).alias("value")).agg(F.count("*").alias("count"))
-    w = Window.orderBy(F.col("count").desc(), F.col("value"))
-    return counts.select("value", "count", (F.row_number().over(w) - 1).cast("int").alias("idx"))
+    StringIndexer order). Positions come from range partitions with offsets,
+    so even a column with very many distinct values is never ranked in one
+    task."""
+    from quarry.operators.ordering import positions
+
+    counts = df.groupBy(F.col(col).alias("value")).agg(F.count("*").alias("count")).withColumn(
+        "__neg", -F.col("count"))
+    ranked = positions(counts, ["__neg", "value"], name="idx")
+    return ranked.select("value", "count", F.col("idx").cast("int"))
 
 
 def categorical_features(df: DataFrame, cols: list[str], max_categories: int = 4) -> DataFrame:
