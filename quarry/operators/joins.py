@@ -69,7 +69,7 @@ def group_max_rows(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     the group beats it" and as the correlated subquery.
     """
     top = df.groupBy(*keys).agg(F.max(value).alias(value))
-    return df.join(top, [*keys, value], "left_semi")
+    return df.join(top, [*keys, value], "left_semi").select(*df.columns)
 
 
 def max_rows(df: DataFrame, value: str) -> DataFrame:
