@@ -82,9 +82,15 @@ def recommend(current: DataFrame, similarity: DataFrame, n: int = 10, user: str
     both = sims.select(F.col("item_a").alias("j"), F.col("item_b").alias("i"), "similarity").unionByName(
         sims.select(F.col("item_b").alias("j"), F.col("item_a").alias("i"), "similarity"))
     r = current.select(F.col(user).alias("u"), F.col(item).alias("j"), F.col(rating).cast("double").alias("r"))
-    # the rating side is broadcast when provably small, so the similarity
-    # table streams through without being shuffled on the neighbour key
-    contrib = both.join(broadcast_if_small(r), "j").groupBy("u", "i").agg(
+    spark = current.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism * 4,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Neighbour rows are hash-partitioned on the candidate item, so the
+    # (user, candidate) aggregate is complete inside each task (no second
+    # shuffle) and each task's hash map holds only its share of candidates.
+    # The rating side is broadcast when provably small; otherwise the join
+    # shuffles on the neighbour key and the aggregate gets its own exchange.
+    contrib = both.repartition(parts, "i").join(broadcast_if_small(r), "j").groupBy("u", "i").agg(
         F.sum(F.col("similarity") * F.col("r")).alias("num"),
         F.sum(F.abs("similarity")).alias("den"), F.count("*").alias("k"))
     rated = r.select("u", F.col("j").alias("i"))
