@@ -84,3 +84,11 @@ def storage_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
             F.col("bytes").cast("bigint"), F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def query_parquet(spark: SparkSession, tables: dict[str, str], sql: str, params: dict | None = None) -> DataFrame:
+    """Register Parquet folders as temporary views and run parameterised SQL
+    (named ``:markers`` bound through ``args``, never by text substitution)."""
+    for name, path in tables.items():
+        spark.read.parquet(path).createOrReplaceTempView(_safe(name))
+    return spark.sql(sql, args=params or {})

@@ -65,3 +65,22 @@ def test_keyed_snapshots(spark):
     assert [r.user_id for r in kept] == [1]
     pred = keyed.document_predicate([("age", "ne", 30), ("age", "nin", [50])])
     assert [r.user_id for r in prof.where(pred).collect()] == [1]
+
+
+def test_query_parquet_with_parameters(spark, sf001):
+    from quarry.sources.tables import query_parquet
+    df = query_parquet(spark, {"lo": f"{sf001}/lineorder.parquet"},
+                       "SELECT count(*) AS n FROM lo WHERE lo_quantity < :q", {"q": 24})
+    want = spark.read.parquet(f"{sf001}/lineorder.parquet").where("lo_quantity < 24").count()
+    assert df.first().n == want
+
+
+def test_clean_outliers_and_map_rows(spark):
+    from quarry.operators.ml import clean_outliers, map_rows
+    # Made-up trip rows: fare, tip and an unused column.
+    df = spark.createDataFrame([(1.0, 0.0, "x"), (150.0, 1.0, "y"), (10.0, 30.0, "z"), (20.0, 2.0, "w")],
+                               "fare double, tip double, junk string")
+    kept = clean_outliers(df, {"fare": (1, 150, True, False), "tip": (0, 30, True, False)}, ["junk"])
+    assert kept.columns == ["fare", "tip"] and sorted(r.fare for r in kept.collect()) == [1.0, 20.0]
+    out = map_rows(kept, lambda p: p.assign(share=p.tip / p.fare), "fare double, tip double, share double")
+    assert sorted(r.share for r in out.collect()) == [0.0, 0.1]
