@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import search_terms
+from quarry.operators.joins import broadcast_if_small
 
 # Runs of two or more word characters: Unicode letters, decimal digits, underscore.
 WORD_RUN_PATTERN = r"[\p{L}\p{Nd}_]{2,}"
@@ -25,8 +26,13 @@ def english_stop_words() -> list[str]:
 
 
 def term_counts(docs: DataFrame, tokens: Column, doc: str = "doc_id") -> DataFrame:
-    """(doc, term, tf) for every term of every document."""
-    return docs.select(F.col(doc).alias("doc_id"), F.explode(tokens).alias("term")).groupBy("doc_id", "term").agg(
+    """(doc, term, tf) for every term of every document.
+
+    Documents are hash-distributed on their id first; the term counts, the
+    per-document norms and windows downstream then all reuse that one
+    distribution instead of shuffling the counts again per step."""
+    by_doc = docs.repartition(F.col(doc))
+    return by_doc.select(F.col(doc).alias("doc_id"), F.explode(tokens).alias("term")).groupBy("doc_id", "term").agg(
         F.count("*").alias("tf"))
 
 
@@ -72,13 +78,19 @@ def hashed_features(docs: DataFrame, n_features: int = 1 << 18, use_idf: bool =
     return tf.select("doc_id", "index", F.when(norm > 0, F.col("w") / norm).otherwise(0.0).alias("weight"))
 
 
-def search_weights(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(doc_id, term, nw): tf * ln(1 + N / df) divided by the document's
-    weight-vector length over all its terms."""
+def _raw_search_weights(docs: DataFrame, text: str) -> DataFrame:
+    """(doc_id, term, w) with w = tf * ln(1 + N / df)."""
     tf = term_counts(docs, search_terms(F.col(text)))
     n_docs = docs.count()
     df = tf.groupBy("term").agg(F.count("*").alias("df"))
-    w = tf.join(df, "term").withColumn("w", F.col("tf") * F.ln(1 + F.lit(float(n_docs)) / F.col("df")))
+    return tf.join(broadcast_if_small(df), "term").withColumn(
+        "w", F.col("tf") * F.ln(1 + F.lit(float(n_docs)) / F.col("df")))
+
+
+def search_weights(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(doc_id, term, nw): tf * ln(1 + N / df) divided by the document's
+    weight-vector length over all its terms."""
+    w = _raw_search_weights(docs, text)
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
     return w.select("doc_id", "term", (F.col("w") / norm).alias("nw"))
 
@@ -95,8 +107,14 @@ def search_match(docs: DataFrame, query: str, k: int = 10, where: Column | None
     Corpus statistics always come from all documents; ``where`` only removes
     documents from the result."""
     spark = docs.sparkSession
-    hits = search_weights(docs, text).join(F.broadcast(query_terms(spark, query)), "term")
-    scores = hits.groupBy("doc_id").agg(F.sum("nw").alias("score"))
+    terms = [r[0] for r in query_terms(spark, query).collect()]
+    w = _raw_search_weights(docs, text)
+    # one aggregate per document gives both its length and its query-term
+    # weight: no sort of all weights and no second pass over them
+    per_doc = w.groupBy("doc_id").agg(
+        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"),
+        F.sum(F.when(F.col("term").isin(*terms), F.col("w"))).alias("qw"))
+    scores = per_doc.where(F.col("qw").isNotNull()).select("doc_id", (F.col("qw") / F.col("norm")).alias("score"))
     if where is not None:
         scores = scores.join(docs.where(where).select("doc_id"), "doc_id", "left_semi")
     return scores.orderBy(F.col("score").desc(), F.col("doc_id")).limit(k)
