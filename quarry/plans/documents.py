@@ -38,18 +38,17 @@ def cluster_documents(spark: SparkSession, data_dir: str, fit_fraction: float =
     hashed TF-IDF; with ``fit_fraction`` < 1 the model is fitted on a sample
     (the mini-batch variant) and every document is assigned."""
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.linalg import SparseVector, VectorUDT
+    from pyspark.ml.functions import array_to_vector
 
     docs = _docs(spark, data_dir)
     k = docs.where(F.col("lang").isNotNull()).select("lang").distinct().count()
     vec = search.hashed_features(docs, LSA_FEATURES, True, search.english_stop_words())
-    grouped = vec.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("index", "weight"))).alias("e"))
-
-    @F.udf(VectorUDT())
-    def to_vec(e):
-        return SparseVector(LSA_FEATURES, [int(t["index"]) for t in e], [float(t["weight"]) for t in e])
-
-    feats = grouped.select("doc_id", to_vec("e").alias("features")).checkpoint()
+    # dense vectors built JVM-side from the long form: one map per document,
+    # read out over the fixed number of hashed columns
+    grouped = vec.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("index", "weight"))).alias("m"))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(LSA_FEATURES - 1)),
+                        lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)))
+    feats = grouped.select("doc_id", array_to_vector(dense).alias("features")).checkpoint()
     fit_on = feats.sample(fraction=fit_fraction, seed=seed) if fit_fraction < 1 else feats
     model = KMeans(k=max(k, 1), seed=seed, maxIter=100).fit(fit_on)
     return model.transform(feats).select("doc_id", F.col("prediction").cast("int").alias("cluster"))
