@@ -73,19 +73,20 @@ def constraint_violations(lineorder: DataFrame, dates: DataFrame, parts: DataFra
     """Offending rows of primary-key, not-null, foreign-key and discount rules,
     as ``(table_name, rule, row)`` with the row rendered as JSON text.
 
-    One pass per table: a window count over the key flags repeated keys (one
-    shuffle on the key), NULL and range checks are row-local, and each foreign
-    key is a left join to the dimension's distinct keys (broadcast when small).
-    A row breaking several rules appears once per rule.
+    Repeated keys are found by a key aggregate (combined map-side, so a key
+    repeated very often costs one row) and flagged through a join with the
+    repeated keys only; NULL and range checks are row-local; each foreign key
+    is a left join to the dimension's distinct keys (broadcast when small). A
+    row breaking several rules appears once per rule.
     """
-    from pyspark.sql import Window
 
     def checked(df: DataFrame, table: str, pk: list[str], extra: list, cols: list[str]) -> DataFrame:
         any_null = F.lit(False)
         for c in cols:
             any_null = any_null | F.col(c).isNull()
         row = F.to_json(F.struct(*cols))
-        flagged = df.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*pk)))
+        repeated = df.groupBy(*pk).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+        flagged = df.join(broadcast_if_small(repeated), pk, "left").withColumn("__n", F.coalesce("__n", F.lit(1)))
         for name, cond in extra:
             flagged = flagged.withColumn(name, cond)
         rules = [F.when(F.col("__n") > 1, F.lit("primary_key")), F.when(any_null, F.lit("not_null"))]
