@@ -8,7 +8,7 @@ five in a million. Registers then estimate the similarity, corrected for chance
 agreement, and pairs that could reach the threshold are confirmed on full sets.
 
 No group is expanded into all its pairs. Documents with equal sets are one node.
-In each band, every document is first compared with the smallest one; only where
+In each band, every document is first compared with three leading ones; only where
 a band still spans several components are the remaining documents compared.
 """
 
@@ -27,7 +27,7 @@ from quarry.session import read_table, run_dir
 
 REGISTERS, ROWS, MANTISSA = 128, 4, 10
 _BUCKET_BITS = 7
-_BLOCK = 4096
+_BLOCK = 1024
 # For each register, the order in which others are asked for a value when it is empty.
 _LENDERS = np.argsort(mix(np.arange(REGISTERS * REGISTERS, dtype=np.uint64)).reshape(REGISTERS, REGISTERS), axis=1)
 
@@ -53,14 +53,14 @@ def may_reach(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right:
     """Whether registers leave a similarity of ``threshold`` possible.
 
     Agreement by chance is taken off first: two independent minima fall into the
-    same cell in proportion to the cell's relative width. The margin is six
+    same cell in proportion to the cell's relative width. The margin is 4.5
     standard errors, and wider for sets smaller than the number of registers.
     """
     agree = (left == right).mean(axis=-1)
     chance = 0.72 / (1 << MANTISSA) * n_left * n_right / (n_left + n_right) ** 2.0
     similarity = (agree - chance) / (1 - chance)
     error = np.sqrt(threshold * (1 - threshold) / np.minimum(REGISTERS, np.minimum(n_left, n_right)))
-    return (similarity >= threshold - 6 * error) & (np.minimum(n_left, n_right) >= threshold * np.maximum(n_left, n_right))
+    return (similarity >= threshold - 4.5 * error) & (np.minimum(n_left, n_right) >= threshold * np.maximum(n_left, n_right))
 
 
 def _sets(texts, width: int) -> Iterator[np.ndarray]:
@@ -102,55 +102,61 @@ def _by_registers(pairs: DataFrame, known: DataFrame, threshold: float) -> DataF
     return _pick(pairs, known, "registers", test)
 
 
-def _by_sets(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirm pairs on the full sets, which are built for their documents only."""
+def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``id``, ``n`` and the whole shingle set of the documents in ``wanted``."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [s for s in _sets(batch["text"], width)]
+            found = list(_sets(batch["text"], width))
             yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in found], "found": [s.tobytes() for s in found]})
 
+    return docs.select("id", "text").join(wanted.distinct().hint("shuffle_hash"), "id").mapInPandas(build, "id bigint, n bigint, found binary")
+
+
+def _linked(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    shared = int((left[np.minimum(np.searchsorted(left, right), len(left) - 1)] == right).sum())
+    return 100 * shared >= percent * (len(left) + len(right) - shared)
+
+
+def _by_sets(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Confirm pairs on the full sets, which are built for their documents only."""
     def test(batch: pd.DataFrame) -> np.ndarray:
-        out = np.zeros(len(batch), bool)
-        for i, (left, right) in enumerate(zip(batch["v_a"], batch["v_b"])):
-            left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-            at = np.minimum(np.searchsorted(left, right), len(left) - 1)
-            shared = int((left[at] == right).sum())
-            out[i] = 100 * shared >= percent * (len(left) + len(right) - shared)
-        return out
+        return np.array([_linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent)
+                         for a, b in zip(batch["v_a"], batch["v_b"])])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = docs.select("id", "text").join(wanted.hint("shuffle_hash"), "id").mapInPandas(build, "id bigint, n bigint, found binary")
-    return _pick(pairs, sets, "found", test)
+    return _pick(pairs, _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), width), "found", test)
 
 
-def _rest_of_bands(members: DataFrame, links: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    """Pairs across components in bands that still span several.
+def _rest_of_bands(members: DataFrame, links: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links across components in bands that still span several.
 
-    Documents outside the component of the band's smallest document are compared
-    with all others of the band. Those inside are dealt over blocks, to each of
-    which the ones outside go, so no large band meets in one task.
+    A band's documents are dealt into blocks, and each task compares two blocks,
+    so no large band meets in one task. Pairs are confirmed where they are found
+    and only links leave the task. A pair that shares several bands is tried in
+    the first of them.
     """
-    roots = components(links)
-    placed = (members.join(roots, "id", "left").select("band", "id", F.coalesce("component", "id").alias("root")))
-    spans = (placed.groupBy("band").agg(F.min("root").alias("main"), F.max("root").alias("other"), F.count("*").alias("size"))
-             .where("main <> other and size > 2"))
-    blocks = F.ceil(F.col("size") / _BLOCK).cast("int")
-    dealt = (placed.join(spans.select("band", "main", "size"), "band").join(known.select("id", "n", "registers"), "id")
-             .withColumn("outside", F.col("root") != F.col("main"))
-             .withColumn("block", F.explode(F.when(F.col("outside"), F.sequence(F.lit(0), blocks - 1))
-                                            .otherwise(F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))))))
+    placed = members.join(components(links), "id", "left").select("band", "id", F.coalesce("component", "id").alias("root"))
+    spans = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+             .where("low < high and size > 3").select("band", F.ceil(F.col("size") / _BLOCK).cast("int").alias("blocks")))
+    open_bands = placed.join(spans, "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).checkpoint()
+    dealt = (open_bands.join(_full_sets(docs, open_bands.select("id"), width), "id")
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("p", F.least("block", "other")).withColumn("q", F.greatest("block", "other")))
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        values = np.frombuffer(b"".join(group["registers"]), "<u2").reshape(-1, REGISTERS)
-        ids, roots, sizes = (group[c].to_numpy() for c in ("id", "root", "n"))
+        sets = [np.frombuffer(s, np.uint64) for s in group["found"]]
+        values = np.stack([registers(s) for s in sets])
+        bands = values.view("<u8")
+        here = int((bands == bands[0]).all(axis=0).argmax())
+        ids, roots, sizes, block = (group[c].to_numpy() for c in ("id", "root", "n", "block"))
         found = []
-        for i in np.flatnonzero(group["outside"]):
-            near = may_reach(values[i], values, sizes[i], sizes, threshold) & (roots != roots[i])
-            found.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])]))
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
-        return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+        for i in np.flatnonzero(block == group["p"].iloc[0]):
+            others = np.flatnonzero((block == group["q"].iloc[0]) & (roots != roots[i]) & ((block != block[i]) | (ids > ids[i])))
+            near = others[may_reach(values[i], values[others], sizes[i], sizes[others], percent / 100)]
+            near = near[(bands[near] == bands[i]).argmax(axis=1) == here]
+            found += [(ids[i], ids[j]) for j in near if _linked(sets[i], sets[j], percent)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
-    return dealt.groupBy("band", "block").applyInPandas(run, "a bigint, b bigint").distinct()
+    return dealt.groupBy("band", "p", "q").applyInPandas(run, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
@@ -182,18 +188,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pd.DataFrame({"band": keys.ravel().view(np.int64), "id": np.repeat(batch["id"].to_numpy(), count)})
 
     banded = known.select("id", "registers").mapInPandas(bands, "band bigint, id bigint")
-    shared = banded.groupBy("band").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").drop("last")
+    shared = (banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min_by("id", F.xxhash64("id", "band")).alias("any"))
+              .where("low < high").select("band", F.array_distinct(F.array("low", "high", "any")).alias("leads")))
     banded.join(shared, "band").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    pairs = members.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = (members.select("id", F.explode("leads").alias("lead")).where("id <> lead")
+             .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct())
     _by_sets(_by_registers(pairs, known, threshold).checkpoint(), docs, width, percent).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
-    more = _rest_of_bands(members, links, known, threshold).join(links, ["a", "b"], "left_anti").checkpoint()
-    if not more.isEmpty():
-        links = links.union(_by_sets(more, docs, width, percent))
-
-    roots = components(links)
+    _rest_of_bands(members, links, docs, width, percent).write.parquet(f"{folder}/more_links")
+    roots = components(links.union(spark.read.parquet(f"{folder}/more_links")))
     member = every.join(same, ["n", "d1", "d2"], "left").select("id", "n", F.coalesce("first", "id").alias("node"))
     return (member.join(roots.withColumnRenamed("id", "node"), "node", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id"))
