@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from quarry.session import read_table, run_dir
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without space set aside ahead of need: there is one store per partition.
+_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -30,8 +33,9 @@ def remember(spark: SparkSession, arrivals: str, state: str, batch_bytes: int =
     Arrivals are Parquet with ``digest``, ``id`` and ``file``. A run that was
     interrupted goes on from its last complete batch.
     """
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _DISK_STORE)
+    before = {k: spark.conf.get(k, None) for k in _SETTINGS}
+    for key, value in _SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         seen = (spark.readStream.schema("digest string, id bigint, file string").option("maxBytesPerTrigger", batch_bytes)
                 .parquet(arrivals).groupBy("digest").agg(F.min(F.struct("id", "file")).alias("first"), F.count("*").alias("size")))
@@ -39,7 +43,8 @@ def remember(spark: SparkSession, arrivals: str, state: str, batch_bytes: int =
                  .trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     value = spark.read.format("statestore").load(state)
     first, size = value.schema["value"].dataType.names
     return value.select("key.digest", F.col(f"value.`{first}`.id").alias("keep_id"), F.col(f"value.`{first}`.file").alias("file"),
@@ -67,7 +72,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = spark.read.parquet(f"{folder}/groups")
 
     hits = rows.join(groups.where("group_size > 1"), "digest").where("id is not null").select("id", "digest", "keep_id")
-    hit_texts = texts.join(hits.distinct().hint("shuffle_hash"), "id")
+    texts.join(hits.distinct().hint("shuffle_hash"), "id").write.parquet(f"{folder}/hits")
+    hit_texts = spark.read.parquet(f"{folder}/hits")
     first = hit_texts.where("id = keep_id").select("digest", F.col("text").alias("kept_text")).dropDuplicates(["digest"])
     differ = hit_texts.join(first, "digest").where("text <> kept_text").select("id", "digest", "text")
     apart = (differ.join(differ.groupBy("digest", "text").agg(F.min("id").alias("own_id"), F.count("*").alias("own_size")),
