@@ -66,12 +66,13 @@ LOGGED_DATE_PATTERN = r"^\d{1,2}/[A-Za-z]{3}/\d{4}:"
 
 def logged_date_parts(time_text: Column) -> tuple[Column, Column, Column]:
     """(year, month, day) read from ``dd/MMM/yyyy:...`` as written, no zone
-    shift; NULLs when the text does not start that way."""
+    shift; NULLs when the text does not start that way, and a NULL month when
+    its name is unknown."""
     ok = time_text.rlike(LOGGED_DATE_PATTERN)
     parts = F.split(time_text, "[/:]", 4)
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     return (
         F.when(ok, F.get(parts, 2).cast("int")),
-        F.when(ok, F.array_position(months, F.get(parts, 1)).cast("int")),
+        F.when(ok, F.nullif(F.array_position(months, F.get(parts, 1)), F.lit(0)).cast("int")),
         F.when(ok, F.get(parts, 0).cast("int")),
     )

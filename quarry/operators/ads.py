@@ -117,7 +117,8 @@ def assign_ids(keys: DataFrame, key: str, existing: DataFrame | None = None, par
 
     The position of each new key in key order comes from range partitions
     with per-range offsets (``ordering.positions``), so no single task sees
-    all keys; existing keys keep their ids.
+    all keys. Returns the extended table: existing keys keep their ids, also those
+    that ``keys`` does not hold.
     """
     from quarry.operators.ordering import positions
 
@@ -128,4 +129,4 @@ def assign_ids(keys: DataFrame, key: str, existing: DataFrame | None = None, par
     top = existing.select(F.max("id")).first()[0] or 0
     new = distinct.join(existing.select("cookie"), "cookie", "left_anti")
     numbered = positions(new, ["cookie"], parts).select("cookie", (F.lit(top) + F.col("position") + 1).alias("id"))
-    return existing.join(distinct, "cookie", "left_semi").select("cookie", "id").unionByName(numbered)
+    return existing.select("cookie", "id").unionByName(numbered)

@@ -102,6 +102,7 @@ def regroup_members(sales: DataFrame, mapping: DataFrame | None = None, below: f
     all others 'East'."""
     by_country = sales.groupBy("country", "market").agg(F.sum("sales").alias("sales"))
     if below is not None:
+        by_country = by_country.groupBy("country").agg(F.sum("sales").alias("sales"))
         total = by_country.select(F.sum("sales")).scalar()
         member = F.when(F.col("sales") < F.lit(below) * total, F.lit("Other")).otherwise(F.col("country"))
         named = by_country.withColumn("member", member)

@@ -124,9 +124,8 @@ def search_phrase(docs: DataFrame, phrase: str, text: str = "text") -> DataFrame
     """Documents containing the phrase's terms adjacent and in order, with
     the number of start positions. Documents missing any phrase term are
     skipped before the positional scan."""
-    import re
-
-    terms = [t for t in re.split(r"[^\w]|_", phrase.lower()) if t]
+    q = docs.sparkSession.createDataFrame([(phrase,)], "q string")
+    terms = q.select(search_terms(F.col("q"))).first()[0]
     if not terms:
         return docs.sparkSession.createDataFrame([], "doc_id bigint, hits bigint")
     p = F.array(*[F.lit(t) for t in terms])
@@ -146,7 +145,7 @@ def search_highlight(docs: DataFrame, query: str, fragments: int = 3, text: str
     All per-document work is array functions inside one row; no shuffle."""
     import re
 
-    terms = sorted({t for t in re.split(r"[^\w]|_", query.lower()) if t}, key=lambda t: (-len(t), t))
+    terms = sorted((r[0] for r in query_terms(docs.sparkSession, query).collect()), key=lambda t: (-len(t), t))
     q = F.array(*[F.lit(t) for t in terms])
     lines = F.split(F.col(text), "\n", -1)
     matching = F.filter(lines, lambda ln: F.arrays_overlap(search_terms(ln), q))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import ads as ops
 from quarry.session import read_table, run_dir
-from quarry.sources.tables import overwrite_partition
+from quarry.sources.tables import replace_partition
 
 DEFAULT_FEATURES = ["ua:safari", "ua:chrome"]
 
@@ -45,7 +45,7 @@ def attribute_clicks(spark: SparkSession, data_dir: str, day: str | None = None,
     joined = ops.attribute_hour(spark.read.parquet(f"{stage}/impressions"), spark.read.parquet(f"{stage}/clicks"),
                                 day, hour, nday, nhour)
     table_path = table_path or run_dir(spark, "ad_joined")
-    overwrite_partition(joined, table_path, ["day", "hour"])
+    replace_partition(joined, table_path, {"day": day, "hour": hour})
     # the declared schema keeps partition values such as hour '00' as text
     return spark.read.schema(joined.schema).parquet(table_path).where((F.col("day") == day) & (F.col("hour") == hour)).select(
         *ops.JOINED_COLUMNS, F.col("day").cast("string"), F.col("hour").cast("string"))
@@ -95,7 +95,7 @@ def split_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_cookie_ids(spark: SparkSession, data_dir: str, existing: DataFrame | None = None) -> DataFrame:
     """Dense ids for visitor cookies; writes the impressions with their cookie
-    id and the extended id table, and returns the id table."""
+    id and the extended id table, and returns the ids of this batch's cookies."""
     imps = read_table(spark, data_dir, "ad_impressions")
     ids = ops.assign_ids(imps, "user_cookie", existing)
     out = run_dir(spark, "cookie_ids")
@@ -103,7 +103,7 @@ def assign_cookie_ids(spark: SparkSession, data_dir: str, existing: DataFrame |
     table = spark.read.parquet(f"{out}/ids")
     imps.join(table.withColumnRenamed("cookie", "user_cookie").withColumnRenamed("id", "cookie_id"),
               "user_cookie", "left").write.parquet(f"{out}/impressions")
-    return table
+    return table.join(imps.select(F.col("user_cookie").alias("cookie")).distinct(), "cookie", "left_semi")
 
 
 _STAGED_SQL = """

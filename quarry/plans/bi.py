@@ -35,9 +35,11 @@ def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     return bi.drill_down(sales(spark, data_dir))
 
 
-def regroup_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries merged into West (market AMERICA) and East, with their sales."""
-    return bi.regroup_members(sales(spark, data_dir))
+def regroup_members(spark: SparkSession, data_dir: str, mapping: DataFrame | None = None,
+                    below: float | None = None) -> DataFrame:
+    """Countries merged into groups, by default West (market AMERICA) and East,
+    with their sales. ``mapping`` and ``below`` are those of the operator."""
+    return bi.regroup_members(sales(spark, data_dir), mapping, below)
 
 
 def measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def check_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
                                      t["ssb_suppliers"], t["ssb_customers"])
     out = run_dir(spark, "star_violations")
     bad.write.partitionBy("table_name", "rule").parquet(out)
-    return star.constraint_counts(spark.read.parquet(out))
+    return star.constraint_counts(spark.read.schema(bad.schema).parquet(out))
 
 
 STAR_DISCOUNT_REVENUE_SQL = """

@@ -28,6 +28,13 @@ def overwrite_partition(df: DataFrame, path: str, partition_cols: list[str]) ->
        .partitionBy(*partition_cols).parquet(path))
 
 
+def replace_partition(df: DataFrame, path: str, partition: dict[str, str]) -> None:
+    """Replace one named partition under ``path``, also when ``df`` has no rows.
+    Other partitions are left untouched."""
+    folder = "/".join(f"{k}={v}" for k, v in partition.items())
+    df.drop(*partition).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def attach_partitioned(spark: SparkSession, name: str, path: str, schema: str,
                        partition_cols: list[str], fmt: str = "json") -> DataFrame:
     """Register an external table over existing ``col=value`` folders under a

@@ -11,26 +11,24 @@ def _kv(spark, keys, tag):
 
 
 def test_multi_joins_known_counts(spark):
-    a = _kv(spark, ["A", "B", "C", "C"], "a")
-    b = _kv(spark, ["A", "B", "B", "B"], "b")
-    c = _kv(spark, ["A", "B", "D", "D"], "c")
+    a = _kv(spark, ["p", "p", "q", "s"], "a")
+    b = _kv(spark, ["p", "q", "q", "t", "t"], "b")
+    c = _kv(spark, ["q", "s", "u"], "c")
     assert joins.multi_join_inner([a, b]).count() == 4
-    assert joins.multi_join_outer([a, b]).count() == 6
-    assert joins.multi_join_inner([a, b, c]).count() == 4
+    assert joins.multi_join_outer([a, b]).count() == 7
+    assert joins.multi_join_inner([a, b, c]).count() == 2
     assert joins.multi_join_outer([a, b, c]).count() == 8
     frames = [f.withColumnRenamed(f.columns[1], "value") for f in (a, b, c)]
     over = joins.multi_join_override(frames).collect()
-    assert len(over) == 6 and {r.key: r.src for r in over} == {"A": 3, "B": 3, "C": 1, "D": 3}
+    assert len(over) == 6 and {r.key: r.src for r in over} == {"p": 2, "q": 3, "s": 3, "t": 2, "u": 3}
 
 
 def test_group_max_and_max_rows(spark):
-    # A small price list: (article, dealer, price).
-    rows = [(1, "A", 3.45), (1, "B", 3.99), (2, "A", 10.99), (3, "B", 1.45), (3, "C", 1.69),
-            (3, "D", 1.25), (4, "D", 19.95)]
-    df = spark.createDataFrame(rows, "article int, dealer string, price double")
-    assert [tuple(r) for r in joins.max_rows(df, "price").collect()] == [(4, "D", 19.95)]
-    got = sorted(tuple(r) for r in joins.group_max_rows(df, ["article"], "price").collect())
-    assert got == [(1, "B", 3.99), (2, "A", 10.99), (3, "C", 1.69), (4, "D", 19.95)]
+    rows = [("lamp", "north", 12.5), ("lamp", "south", 12.5), ("desk", "north", 80.0), ("chair", "east", 31.0), ("chair", "south", 29.0)]
+    df = spark.createDataFrame(rows, "item string, seller string, price double")
+    assert [tuple(r) for r in joins.max_rows(df, "price").collect()] == [("desk", "north", 80.0)]
+    got = sorted(tuple(r) for r in joins.group_max_rows(df, ["item"], "price").collect())
+    assert got == [("chair", "east", 31.0), ("desk", "north", 80.0), ("lamp", "north", 12.5), ("lamp", "south", 12.5)]
 
 
 def test_subtract_keeps_other_duplicates(spark):
@@ -41,9 +39,9 @@ def test_subtract_keeps_other_duplicates(spark):
 
 def test_assign_ids_after_existing(spark):
     keys = spark.createDataFrame([("c",), ("a",), ("b",), (None,), ("c",)], "user_cookie string")
-    existing = spark.createDataFrame([("a", 5)], "cookie string, id bigint")
+    existing = spark.createDataFrame([("a", 5), ("away", 9)], "cookie string, id bigint")
     got = {r.cookie: r.id for r in assign_ids(keys, "user_cookie", existing, parts=3).collect()}
-    assert got == {"a": 5, "b": 6, "c": 7}
+    assert got == {"a": 5, "away": 9, "b": 10, "c": 11}
 
 
 def test_keyed_snapshots(spark):
