@@ -71,11 +71,13 @@ def fit(texts: Sequence[str | None], labels: Sequence[int], rounds: int = 150, p
     """
     toxic = np.asarray(labels, float)
     held = [np.unique(words) for words, _, _ in _sentences(texts)]
-    every = np.concatenate([np.zeros(1, np.uint64), *held])
-    of_toxic = np.concatenate([np.zeros(1), *(np.full(len(w), y) for w, y in zip(held, toxic))])
-    known, at, docs = np.unique(every, return_inverse=True, return_counts=True)
+    none = np.zeros(1, np.uint64)
+    known, docs = np.unique(np.concatenate([none, *held]), return_counts=True)
+    bad, bad_docs = np.unique(np.concatenate([none, *(w for w, y in zip(held, toxic) if y > 0)]), return_counts=True)
+    del held
     rate = toxic.mean() if len(toxic) else 0.0
-    excess = np.bincount(at, of_toxic) - docs * rate
+    excess = -rate * docs
+    excess[np.searchsorted(known, bad)] += bad_docs
     known = known[(docs >= min_docs) & (excess > min_deviation * np.sqrt(docs * rate * (1 - rate)))]
     if not len(known):
         return SentenceModel(np.zeros(1, np.uint64), np.zeros(1), -6.0)
@@ -125,7 +127,7 @@ def score_documents(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id
         run, f"`{id_col}` {kind}, score double, worst bigint")
 
 
-def train(docs: DataFrame, labels: DataFrame, max_docs: int = 8_000) -> SentenceModel:
+def train(docs: DataFrame, labels: DataFrame, max_docs: int = 5_000) -> SentenceModel:
     """Fit on at most ``max_docs`` labelled documents, spread evenly by the hash
     of their id. Rows whose ``crc32(doc_id) mod 3`` is 1 are held out."""
     chosen = (labels.where("toxic is not null").where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1)
