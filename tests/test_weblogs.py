@@ -27,20 +27,20 @@ def test_matches_sql(spark, fn, sql, scale, request):
 def test_parse_known_lines(spark):
     # Made-up log lines for the test: one combined, one common format, one junk.
     lines = [
-        ('f', 1, '1.2.3.4 - - [20/Jul/2009:20:12:22 -0700] "GET /a?x=1 HTTP/1.1" 200 5 "http://www.bing.com/s?q=a&q=b+c" "Mozilla/5.0 (X)"'),
-        ('f', 2, '1.2.3.4 - - [20/Jul/2009:20:12:22 -0700] "GET / HTTP/1.0" 304 -'),
+        ('f', 1, '10.20.30.40 - kim [05/Mar/2026:08:01:09 +0100] "GET /shop/item?id=12 HTTP/1.1" 200 5 "http://www.bing.com/s?q=a&q=b+c" "probe/7 (test)"'),
+        ('f', 2, '10.20.30.40 - kim [05/Mar/2026:08:01:09 +0100] "GET / HTTP/1.0" 304 -'),
         ('f', 3, ''),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
     from quarry.operators.weblogs import parse_access_log, parse_access_log_raw, search_terms
     p = parse_access_log(df).orderBy("line_no").collect()
-    assert p[0].matched and p[0].status == 200 and p[0].request == "GET /a?x=1 HTTP/1.1"
+    assert p[0].matched and p[0].status == 200 and p[0].request == "GET /shop/item?id=12 HTTP/1.1"
     assert p[0].referrer == "http://www.bing.com/s?q=a&q=b+c" and p[0].bytes == "5"
     assert not p[1].matched and p[1].remote_addr is None
     assert not p[2].matched
     raw = parse_access_log_raw(df).orderBy("line_no").collect()
-    assert raw[1].time == "[20/Jul/2009:20:12:22 -0700]" and raw[1].referer is None and raw[1].size == "-"
-    assert raw[0].request.startswith('"GET') and raw[0].agent == '"Mozilla/5.0 (X)"'
+    assert raw[1].time == "[05/Mar/2026:08:01:09 +0100]" and raw[1].referer is None and raw[1].size == "-"
+    assert raw[0].request.startswith('"GET') and raw[0].agent == '"probe/7 (test)"'
     assert raw[2].host is None
     terms = search_terms(parse_access_log(df)).collect()
     assert [(t.term, t.n) for t in terms] == [("b+c", 1)]
