@@ -106,6 +106,26 @@ def assign_cookie_ids(spark: SparkSession, data_dir: str, existing: DataFrame |
     return table.join(imps.select(F.col("user_cookie").alias("cookie")).distinct(), "cookie", "left_semi")
 
 
+def ad_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions, visitors, clicked impressions and click rate per day and ad.
+    Repeated deliveries and further clicks on one impression count once."""
+    shown = read_table(spark, data_dir, "ad_impressions").select(
+        "impression_id", F.substring("dt", 1, 10).alias("day"), "ad_id", "user_cookie").dropDuplicates(["impression_id"])
+    clicked = read_table(spark, data_dir, "ad_clicks").select("impression_id", F.lit(True).alias("hit")).where(
+        "impression_id is not null").distinct()
+    report = shown.join(clicked, "impression_id", "left").groupBy("day", "ad_id").agg(
+        F.count("*").alias("impressions"), F.count_distinct("user_cookie").alias("visitors"), F.count("hit").alias("clicked"))
+    return report.withColumn("click_rate", F.col("clicked") / F.col("impressions"))
+
+
+AD_DAILY_REPORT_SQL = """
+SELECT day, ad_id, count(*) AS impressions, count(DISTINCT user_cookie) AS visitors, count(*) FILTER (hit) AS clicked,
+  count(*) FILTER (hit) / count(*) AS click_rate
+FROM (SELECT DISTINCT impression_id, substr(dt, 1, 10) AS day, ad_id, user_cookie,
+        impression_id IN (SELECT impression_id FROM ad_clicks WHERE impression_id IS NOT NULL) AS hit FROM ad_impressions)
+GROUP BY day, ad_id
+"""
+
 _STAGED_SQL = """
 SELECT CASE WHEN TRY_CAST(request_begin_time AS BIGINT) IS NOT NULL THEN
          strftime(make_timestamp((TRY_CAST(request_begin_time AS BIGINT) // 1000) * 1000000), '%Y-%m-%d %H:%M:%S')

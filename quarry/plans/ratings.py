@@ -30,6 +30,13 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def user_rating_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current ratings as one map from movie to rating. A map holds
+    at most the catalogue's movies."""
+    entries = F.collect_list(F.struct("movie_id", F.col("rating").cast("int")))
+    return rec.current_ratings(_ratings(spark, data_dir)).groupBy("user_id").agg(F.map_from_entries(entries).alias("ratings"))
+
+
 def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users in common per unordered movie pair."""
     return rec.item_cooccurrence(_ratings(spark, data_dir))
