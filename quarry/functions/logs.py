@@ -76,3 +76,10 @@ def logged_date_parts(time_text: Column) -> tuple[Column, Column, Column]:
         F.when(ok, F.nullif(F.array_position(months, F.get(parts, 1)), F.lit(0)).cast("int")),
         F.when(ok, F.get(parts, 0).cast("int")),
     )
+
+
+def logged_seconds(time_text: Column) -> Column:
+    """Epoch seconds of ``dd/MMM/yyyy:HH:mm:ss +zzzz``, its offset applied; NULL
+    when the text is not a valid time written that way."""
+    known = logged_date_parts(time_text)[1].isNotNull()
+    return F.when(known, F.unix_seconds(F.try_to_timestamp(time_text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))))

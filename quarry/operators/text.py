@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import tokens
+from quarry.functions.text import TOKENIZERS, tokens
 
 
 def word_count(df: DataFrame, col: str = "text", tokenizer: str = "alnum") -> DataFrame:
@@ -21,6 +21,17 @@ def word_count(df: DataFrame, col: str = "text", tokenizer: str = "alnum") -> Da
     )
 
 
+def compare_tokenizers(df: DataFrame, col: str = "text") -> DataFrame:
+    """Occurrences of each token under every tokenizer, one column per rule.
+
+    Texts are cut into lines first, so a long text never holds all its tokens
+    seven times in one row. The counts are combined before the shuffle."""
+    lines = df.select(F.explode(F.split(F.col(col), "\n")).alias("line"))
+    ruled = lines.select(F.posexplode(F.array(*[tokens(F.col("line"), t) for t in TOKENIZERS])).alias("rule", "words"))
+    return ruled.select("rule", F.explode("words").alias("word")).groupBy("word").agg(
+        *[F.count_if(F.col("rule") == i).alias(t) for i, t in enumerate(TOKENIZERS)])
+
+
 def map_reduce(df: DataFrame, col: str,
                mapper: Callable[[str], Iterable[tuple[str, int]]],
                reducer: Callable[[str, list[int]], int],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.logs import (
@@ -126,3 +126,25 @@ def max_tokens_per_line(df: DataFrame, col: str) -> DataFrame:
 
 def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def visits(requests: DataFrame, visitor: list[str], seconds: str, gap: int = 1800) -> DataFrame:
+    """Each visitor's requests grouped into visits: a request more than ``gap``
+    seconds after the previous one starts a new visit.
+
+    Requests are counted per visitor and second, joined into visits within each
+    day, and the days' visits are joined at their edges. A visitor with a large
+    share of all requests is thus spread over its days, and what meets in one
+    task is at most one row per gap of silence."""
+    parts = requests.groupBy(*visitor, F.col(seconds).alias("started")).agg(F.count("*").alias("requests")).select(
+        *visitor, F.floor(F.col("started") / 86400).alias("day"), "started", F.col("started").alias("ended"), "requests")
+    return _join_near(_join_near(parts, [*visitor, "day"], gap), visitor, gap).select(
+        *visitor, "started", "ended", "requests")
+
+
+def _join_near(parts: DataFrame, key: list[str], gap: int) -> DataFrame:
+    """Join a key's spans of time that are at most ``gap`` seconds apart."""
+    order = Window.partitionBy(*key).orderBy("started")
+    opens = parts.withColumn("opens", F.col("started") - F.lag("ended").over(order) > gap)
+    return opens.withColumn("visit", F.count_if("opens").over(order)).groupBy(*key, "visit").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("requests").alias("requests"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.logs import COMBINED_LOG_FIELDS, COMBINED_LOG_PATTERN, LENIENT_LOG_PATTERN
+from quarry.functions.logs import COMBINED_LOG_FIELDS, COMBINED_LOG_PATTERN, LENIENT_LOG_PATTERN, logged_seconds
 from quarry.operators import weblogs as ops
 from quarry.session import read_table, run_dir, spread
 from quarry.sources.files import read_delimited, write_delimited
+from quarry.streaming.jobs import hourly_traffic, read_hourly_traffic, run_available
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +26,14 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One write, partitioned by ``matched``: the unmatched lines land apart
     (``matched=false``) with their file and line number, in the same pass.
+    The counts of matched and unmatched lines are stored beside it.
     Returns the stored table.
     """
     out = run_dir(spark, "parsed_access_log")
-    parsed_log(spark, data_dir).write.partitionBy("matched").parquet(out)
-    stored = spark.read.parquet(out)
+    parsed = parsed_log(spark, data_dir)
+    parsed.write.partitionBy("matched").parquet(out)
+    stored = spark.read.schema(parsed.schema).parquet(out)
+    parse_report(stored).write.parquet(run_dir(spark, "parsed_access_log_counts"))
     cols = ["file_name", "line_no", *COMBINED_LOG_FIELDS]
     return stored.select(*cols, F.col("matched").cast("boolean").alias("matched"))
 
@@ -42,6 +46,23 @@ def parse_report(parsed: DataFrame) -> DataFrame:
     )
 
 
+def visit_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """Visits of each client and agent, parted by more than ``gap`` seconds of silence."""
+    timed = parsed_log(spark, data_dir).where("matched").select(
+        F.col("remote_addr").alias("client"), "agent", logged_seconds(F.col("time")).alias("seconds"))
+    return ops.visits(timed.where(F.col("seconds").isNotNull()), ["client", "agent"], "seconds", gap)
+
+
+def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests and server errors per hour of the logged time, from a stream of log lines."""
+    # Given as a pattern: a stream's plain path must be a folder, and the table may be one file.
+    lines = spark.readStream.schema(read_table(spark, data_dir, "access_lines").schema).parquet(
+        f"{data_dir.rstrip('/')}/{{access_lines}}.parquet")
+    out = run_dir(spark, "hourly_traffic")
+    run_available(hourly_traffic(ops.parse_access_log(lines, "line"), f"{out}/hours", f"{out}/state"))
+    return read_hourly_traffic(spark, f"{out}/hours")
+
+
 def parse_access_log_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lenient nine-field split of every line, brackets and quotes kept."""
     return ops.parse_access_log_raw(_lines(spark, data_dir), "line", keep=["file_name", "line_no"])
@@ -159,3 +180,20 @@ SELECT CAST(max(CASE WHEN line = '' THEN 1
             AS INTEGER) AS max_tokens
 FROM access_lines
 """
+
+_TIMED_SQL = f"""
+WITH p AS ({PARSED_LOG_SQL}),
+t AS (SELECT *, CAST(epoch(try_strptime(time, '%d/%b/%Y:%H:%M:%S %z')) AS BIGINT) AS s FROM p WHERE matched)
+"""
+
+VISIT_SESSIONS_SQL = _TIMED_SQL + """,
+o AS (SELECT *, s - lag(s) OVER (PARTITION BY remote_addr, agent ORDER BY s) > 1800 AS opens FROM t WHERE s IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY remote_addr, agent ORDER BY s) AS visit FROM o)
+SELECT remote_addr AS client, agent, min(s) AS started, max(s) AS ended, count(*) AS requests
+FROM v GROUP BY remote_addr, agent, visit
+"""
+
+STREAM_HOURLY_TRAFFIC_SQL = _TIMED_SQL + """
+SELECT s // 3600 * 3600 AS hour_start, count(*) AS requests, count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors
+FROM t WHERE s IS NOT NULL GROUP BY 1
+"""

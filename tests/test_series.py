@@ -1,12 +1,16 @@
 import pytest
 
-from quarry.plans import ads, ratings, series
+from quarry.plans import ads, ratings, series, text, trips, weblogs
 from tests.oracle import assert_same
 
 CASES = [
     (series.pageview_top_pages, series.PAGEVIEW_TOP_PAGES_SQL),
     (series.weather_period_summary, series.WEATHER_PERIOD_SUMMARY_SQL),
     (ads.ad_daily_report, ads.AD_DAILY_REPORT_SQL),
+    (text.compare_tokenizers, text.COMPARE_TOKENIZERS_SQL),
+    (weblogs.visit_sessions, weblogs.VISIT_SESSIONS_SQL),
+    (weblogs.stream_hourly_traffic, weblogs.STREAM_HOURLY_TRAFFIC_SQL),
+    (trips.taxi_training_rows, trips.TAXI_TRAINING_ROWS_SQL),
 ]
 
 
