@@ -112,7 +112,7 @@ def transform_rows(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema:
     return df.select(*columns).mapInPandas(run, schema)
 
 
-def assign_ids(keys: DataFrame, key: str, existing: DataFrame | None = None, parts: int = 8) -> DataFrame:
+def assign_ids(keys: DataFrame, key: str, existing: DataFrame | None = None, parts: int | None = None) -> DataFrame:
     """Dense ids for new keys after the current maximum, in ascending key order.
 
     The position of each new key in key order comes from range partitions

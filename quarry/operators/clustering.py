@@ -47,7 +47,8 @@ def centroids_of(assigned: DataFrame, col: str, cluster: str = "cluster") -> Dat
 
 def lloyd(df: DataFrame, col: str, seeds: list[list[float]], max_iter: int = 100) -> tuple[list, float, int]:
     """Lloyd iterations from given seeds with DataFrame passes; only the k
-    centroids travel to the driver. A cluster that empties keeps its centre.
+    centroids travel to the driver. A cluster without members moves to the row
+    farthest from its centroid, so none stays empty while rows differ enough.
     Returns (centroids, cost, iterations)."""
     cents = [list(map(float, c)) for c in seeds]
     it = 0
@@ -57,6 +58,12 @@ def lloyd(df: DataFrame, col: str, seeds: list[list[float]], max_iter: int = 100
         new = list(cents)
         for r in rows:
             new[r["cluster"]] = list(r["centroid"])
+        empty = sorted(set(range(len(cents))) - {r["cluster"] for r in rows})
+        if empty:
+            far = a.where(F.col("distance") > 0).groupBy(col).agg(F.max("distance").alias("far")).orderBy(
+                F.col("far").desc(), col).limit(len(empty))
+            for c, r in zip(empty, far.collect()):
+                new[c] = [float(x) for x in r[col]]
         moved = max(sum((p - q) ** 2 for p, q in zip(c0, c1)) for c0, c1 in zip(cents, new))
         cents = new
         if moved == 0:
@@ -75,6 +82,15 @@ def ml_kmeans(df: DataFrame, col: str, k: int, seed: int, max_iter: int) -> tupl
     return [c.tolist() for c in model.clusterCenters()], float(model.summary.trainingCost)
 
 
+def cluster_vectors(vectors: DataFrame, k: int, fit_fraction: float = 1.0, seed: int = 42) -> DataFrame:
+    """Assign every row of (doc_id, features) to one of k clusters, fitted on a share of the rows."""
+    from pyspark.ml.clustering import KMeans
+
+    fit_on = vectors.sample(fraction=fit_fraction, seed=seed) if fit_fraction < 1 else vectors
+    model = KMeans(k=k, seed=seed, maxIter=100).fit(fit_on)
+    return model.transform(vectors).select("doc_id", F.col("prediction").cast("int").alias("cluster"))
+
+
 def silhouette(df: DataFrame, col: str, cluster: str, block_rows: int = 2000) -> DataFrame:
     """Exact mean silhouette with Euclidean distance over all rows.
 
@@ -184,19 +200,20 @@ def top_terms(weights: DataFrame, clusters: DataFrame, n: int = 10) -> DataFrame
         "cluster", "rank", "term", "weight")
 
 
-def latent_semantics(vectors: DataFrame, n_features: int, k: int) -> DataFrame:
-    """Truncated SVD of the document-term matrix (long form doc_id, index,
-    weight over ``n_features`` columns): each document's k latent
-    coordinates U * S. Spark's RowMatrix forms the n_features^2 Gramian
-    distributedly, so keep n_features moderate (hashed features)."""
+def latent_semantics(vectors: DataFrame, k: int) -> DataFrame:
+    """Truncated SVD of the document-term matrix (``doc_id`` and sparse ``features``):
+    each document's k latent coordinates U * S. A document without terms gets zeros;
+    when the matrix has a rank below k, there are fewer coordinates."""
     from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
-
-    grouped = vectors.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("index", "weight"))).alias("e"))
-    rdd = grouped.rdd.map(lambda r: IndexedRow(r["doc_id"], Vectors.sparse(
-        n_features, [int(t["index"]) for t in r["e"]], [float(t["weight"]) for t in r["e"]])))
-    svd = IndexedRowMatrix(rdd).computeSVD(k, computeU=True)
-    s = svd.s.toArray().tolist()
-    spark = vectors.sparkSession
-    u = svd.U.rows.map(lambda r: (int(r.index), [float(x) * s[i] for i, x in enumerate(r.vector.toArray())]))
-    return spark.createDataFrame(u, "doc_id bigint, latent array<double>")
+    from pyspark.mllib.linalg.distributed import RowMatrix
+
+    rows = vectors.select("features").rdd.map(lambda r: Vectors.fromML(r["features"]))
+    axes = RowMatrix(rows).computeSVD(k).V.toArray()
+
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for docs in batches:
+            latent = [np.asarray(w) @ axes[np.asarray(i, dtype=int)] for i, w in zip(docs["indices"], docs["values"])]
+            yield pd.DataFrame({"doc_id": docs["doc_id"], "latent": latent})
+
+    return vectors.select("doc_id", F.unwrap_udt("features").alias("f")).select("doc_id", "f.indices", "f.values").mapInPandas(
+        project, "doc_id bigint, latent array<double>")

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import shuffle_parts
+
 _ROW_BITS = (1 << 33) - 1
 
 
@@ -50,7 +52,7 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column], start: int = 0,
     return kept.withColumn("pos", (F.col("__rn") - 1).cast("int")).drop("__rn")
 
 
-def running_sum_before(df: DataFrame, order: str, value: str, parts: int = 8) -> DataFrame:
+def running_sum_before(df: DataFrame, order: str, value: str, parts: int | None = None) -> DataFrame:
     """Add ``before``: the sum of ``value`` over all rows with a smaller
     ``order`` key (keys must be distinct), without a single-task window.
 
@@ -58,7 +60,7 @@ def running_sum_before(df: DataFrame, order: str, value: str, parts: int = 8) ->
     range) gives its starting offset, and a window inside each range adds
     the local running sum. The ranged frame is checkpointed so the totals and
     the sums see the same ranges."""
-    ranged = df.repartitionByRange(parts, order).withColumn("__pid", F.spark_partition_id()).checkpoint()
+    ranged = df.repartitionByRange(parts or shuffle_parts(df.sparkSession), order).withColumn("__pid", F.spark_partition_id()).checkpoint()
     totals = sorted(ranged.groupBy("__pid").agg(F.sum(value).alias("t")).collect(), key=lambda r: r["__pid"])
     offsets, run = [], 0
     for r in totals:
@@ -72,13 +74,13 @@ def running_sum_before(df: DataFrame, order: str, value: str, parts: int = 8) ->
         "before", F.col("__off") + F.col("__loc")).drop("__pid", "__off", "__loc")
 
 
-def positions(df: DataFrame, order: list[str], parts: int = 8, name: str = "position") -> DataFrame:
+def positions(df: DataFrame, order: list[str], parts: int | None = None, name: str = "position") -> DataFrame:
     """0-based position of every row in a total order, without a window over
     one partition: rows are range-partitioned on the order, each range is
     sorted, and each range's row count (one number per range) gives its
     offset. The ranged frame is checkpointed so counts and numbering see the
     same ranges. The order must be total (add a tie-breaker)."""
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn(
+    ranged = df.repartitionByRange(parts or shuffle_parts(df.sparkSession), *order).sortWithinPartitions(*order).withColumn(
         "__pid", F.spark_partition_id()).withColumn(
         "__idx", F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))).checkpoint()
     counts = sorted(ranged.groupBy("__pid").count().collect(), key=lambda r: r["__pid"])

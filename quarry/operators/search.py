@@ -78,6 +78,23 @@ def hashed_features(docs: DataFrame, n_features: int = 1 << 18, use_idf: bool =
     return tf.select("doc_id", "index", F.when(norm > 0, F.col("w") / norm).otherwise(0.0).alias("weight"))
 
 
+def document_vectors(docs: DataFrame, stop_words: list[str], max_features: int = 10000, text: str = "text") -> DataFrame:
+    """(doc_id, features): sparse TF-IDF vectors of unit length over the
+    ``max_features`` most frequent terms. Every document gets one; without
+    terms it is all zeros."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+
+    words = docs.select("doc_id", F.coalesce(F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD_RUN_PATTERN), 0),
+                                             F.array().cast("array<string>")).alias("words"))
+    steps = Pipeline(stages=[
+        StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stop_words),
+        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=max_features),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features")])
+    return steps.fit(words).transform(words).select("doc_id", "features")
+
+
 def _raw_search_weights(docs: DataFrame, text: str) -> DataFrame:
     """(doc_id, term, w) with w = tf * ln(1 + N / df)."""
     tf = term_counts(docs, search_terms(F.col(text)))

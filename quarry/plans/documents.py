@@ -10,7 +10,6 @@ from quarry.session import read_table, run_dir, spread
 
 DEFAULT_QUERY = "the river"
 DEFAULT_PHRASE = "of the"
-LSA_FEATURES = 1024
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,30 +27,19 @@ def hashed_features(spark: SparkSession, data_dir: str, n_features: int = 1 << 1
 
 
 def latent_semantics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """k latent coordinates per document from a truncated SVD of hashed TF-IDF."""
-    vec = search.hashed_features(_docs(spark, data_dir), LSA_FEATURES, True, search.english_stop_words())
-    return clustering.latent_semantics(vec, LSA_FEATURES, k)
+    """k latent coordinates per document from a truncated SVD of its TF-IDF vector."""
+    vectors = search.document_vectors(_docs(spark, data_dir), search.english_stop_words())
+    return clustering.latent_semantics(vectors.checkpoint(), k)
 
 
 def cluster_documents(spark: SparkSession, data_dir: str, fit_fraction: float = 1.0, seed: int = 42) -> DataFrame:
     """Cluster documents into as many groups as there are languages: k-means on
-    hashed TF-IDF; with ``fit_fraction`` < 1 the model is fitted on a sample
+    TF-IDF vectors; with ``fit_fraction`` < 1 the model is fitted on a sample
     (the mini-batch variant) and every document is assigned."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
     docs = _docs(spark, data_dir)
     k = docs.where(F.col("lang").isNotNull()).select("lang").distinct().count()
-    vec = search.hashed_features(docs, LSA_FEATURES, True, search.english_stop_words())
-    # dense vectors built JVM-side from the long form: one map per document,
-    # read out over the fixed number of hashed columns
-    grouped = vec.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("index", "weight"))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(LSA_FEATURES - 1)),
-                        lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)))
-    feats = grouped.select("doc_id", array_to_vector(dense).alias("features")).checkpoint()
-    fit_on = feats.sample(fraction=fit_fraction, seed=seed) if fit_fraction < 1 else feats
-    model = KMeans(k=max(k, 1), seed=seed, maxIter=100).fit(fit_on)
-    return model.transform(feats).select("doc_id", F.col("prediction").cast("int").alias("cluster"))
+    vectors = search.document_vectors(docs, search.english_stop_words()).checkpoint()
+    return clustering.cluster_vectors(vectors, max(k, 2), fit_fraction, seed)
 
 
 def cluster_agreement(spark: SparkSession, data_dir: str, truth: str = "lang", cluster: str = "source") -> DataFrame:

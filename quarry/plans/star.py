@@ -165,7 +165,7 @@ TUNED_LAYOUT = {
 }
 
 
-def write_tuned_star(spark: SparkSession, data_dir: str, codec: str = "zstd", buckets: int = 8) -> dict[str, str]:
+def write_tuned_star(spark: SparkSession, data_dir: str, codec: str = "zstd", buckets: int | None = None) -> dict[str, str]:
     """Rewrite the star tables bucketed on their join key and sorted on their
     filter key; returns the catalog table name of each rewritten table."""
     from quarry.sources.tables import write_tuned

@@ -26,6 +26,11 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "qua
     )
 
 
+def shuffle_parts(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, the default for orderings and buckets."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -63,7 +68,7 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "read_table", "scratch_root", "run_dir", "is_local_path", "local_path"]
+__all__ = ["build_session", "shuffle_parts", "read_table", "scratch_root", "run_dir", "is_local_path", "local_path"]
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import shuffle_parts
+
 
 def _safe(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
@@ -60,13 +62,14 @@ def append_with_defaults(existing_path: str, batch: DataFrame, defaults: dict[st
 
 
 def write_tuned(df: DataFrame, name: str, path: str, dist_key: str | None, sort_key: list[str] | None,
-                codec: str = "zstd", buckets: int = 8) -> DataFrame:
+                codec: str = "zstd", buckets: int | None = None) -> DataFrame:
     """Rewrite a table bucketed on its join key and sorted on its filter key, so
     joins on the key need no exchange and Parquet min/max statistics skip
-    row groups for range filters on the sort key."""
+    row groups for range filters on the sort key. There are as many buckets as
+    shuffle partitions unless ``buckets`` says otherwise."""
     w = df.write.mode("overwrite").format("parquet").option("compression", codec).option("path", path)
     if dist_key:
-        w = w.bucketBy(buckets, dist_key)
+        w = w.bucketBy(buckets or shuffle_parts(df.sparkSession), dist_key)
         if sort_key:
             w = w.sortBy(*sort_key)
     elif sort_key:
@@ -77,20 +80,14 @@ def write_tuned(df: DataFrame, name: str, path: str, dist_key: str | None, sort_
 
 
 def storage_report(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Distinct data files, their total bytes and the row count per table.
-
-    File sizes come from the ``_metadata`` column: the size repeats on every
-    row of a file, so it is summed over distinct file paths only."""
-    out = None
+    """Data files, their total bytes and the row count per table. Files without
+    rows count too; sizes are taken from the file listing, without reading content."""
+    report = []
     for name, df in tables.items():
-        files = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("b"))
-        per_file = files.groupBy("f").agg(F.count("*").alias("rows"), F.max("b").alias("bytes"))
-        one = per_file.agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"),
-                           F.sum("rows").alias("rows")).select(
-            F.lit(name).alias("table_name"), F.col("files").cast("bigint"),
-            F.col("bytes").cast("bigint"), F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
-        out = one if out is None else out.unionByName(one)
-    return out
+        paths = df.inputFiles()
+        stored = spark.read.format("binaryFile").load(paths).agg(F.count("*"), F.sum("length")).first() if paths else (0, 0)
+        report.append((name, *stored, df.count()))
+    return spark.createDataFrame(report, "table_name string, files bigint, bytes bigint, rows bigint")
 
 
 def query_parquet(spark: SparkSession, tables: dict[str, str], sql: str, params: dict | None = None) -> DataFrame:

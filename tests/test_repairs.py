@@ -3,10 +3,10 @@
 from pyspark.sql import functions as F
 
 from quarry.functions.logs import logged_date_parts
-from quarry.operators import bi, ml, search
+from quarry.operators import bi, clustering, ml, search
 from quarry.session import run_dir
 from quarry.sources.files import read_delimited, write_delimited
-from quarry.sources.tables import replace_partition
+from quarry.sources.tables import replace_partition, storage_report
 from quarry.streaming.jobs import stream_collect
 
 
@@ -60,3 +60,31 @@ def test_collecting_goes_on_where_it_stopped(spark):
     assert 5 <= first < 15
     assert collect(100) == 15
     assert sorted(int(r["value"]) for r in spark.read.json(f"{root}/out").collect()) == list(range(15))
+
+
+def test_no_cluster_stays_empty_when_seeds_are_equal(spark):
+    df = spark.createDataFrame([(i, [float(i // 5 * 10), float(i % 5)]) for i in range(20)], "vec_id bigint, v array<double>")
+    cents, _, _ = clustering.lloyd(df, "v", [[0.0, 0.0], [0.0, 0.0], [10.0, 0.0], [20.0, 0.0]])
+    assert clustering.nearest(df, "v", cents).select("cluster").distinct().count() == 4
+
+
+def test_files_without_rows_are_counted(spark):
+    out = run_dir(spark, "files")
+    rows = spark.range(3)
+    rows.coalesce(1).write.parquet(out)
+    rows.where("id < 0").coalesce(1).write.mode("append").parquet(out)
+    report = storage_report(spark, {"t": spark.read.parquet(out)}).first()
+    assert (report["files"], report["rows"]) == (2, 3)
+
+
+def test_every_document_is_vectorised_and_topics_are_told_apart(spark):
+    # Made-up texts on two topics, and two documents without any term.
+    topics = ["harbour vessel anchor sailor", "oven flour butter pastry"]
+    rows = [(i, " ".join(topics[i % 2].split()[: 2 + i % 3])) for i in range(20)] + [(20, None), (21, "")]
+    vectors = search.document_vectors(spark.createDataFrame(rows, "doc_id bigint, text string"), ["the"]).checkpoint()
+    clusters = {r["doc_id"]: r["cluster"] for r in clustering.cluster_vectors(vectors, 3).collect()}
+    assert len(clusters) == 22
+    assert not {clusters[i] for i in range(0, 20, 2)} & {clusters[i] for i in range(1, 20, 2)}
+    latent = {r["doc_id"]: r["latent"] for r in clustering.latent_semantics(vectors, 2).collect()}
+    assert len(latent) == 22 and latent[20] == [0.0, 0.0]
+    assert abs(sum(a * b for a, b in zip(latent[0], latent[1]))) < 1e-6
