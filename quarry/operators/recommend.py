@@ -12,6 +12,8 @@ are combined map-side before their shuffle.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,37 +71,70 @@ def item_cosine(current: DataFrame, user: str = "user_id", item: str = "movie_id
     return j.select(F.col("a").alias("item_a"), F.col("b").alias("item_b"), sim.alias("similarity"))
 
 
+def _best_in_block(ratings: pd.DataFrame, sims: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The n best candidates (``u``, ``i``, ``score``) per user among the block's items.
+
+    ``sims`` is kept as sparse rows by neighbour. A user touches each of them at
+    most once, so one user's step is never larger than the block."""
+    sims, ratings = sims.sort_values("j", kind="stable"), ratings.sort_values("u", kind="stable")
+    items, column = np.unique(sims["i"].to_numpy(), return_inverse=True)
+    neighbours, first = np.unique(sims["j"].to_numpy(), return_index=True)
+    first = np.append(first, len(sims))
+    weight = sims["similarity"].to_numpy()
+    rated, value = ratings["j"].to_numpy(), np.nan_to_num(ratings["r"].to_numpy())
+    row, own = (np.where(np.isin(rated, ids), np.searchsorted(ids, rated), -1) for ids in (neighbours, items))
+    users, start = np.unique(ratings["u"].to_numpy(), return_index=True)
+    found = [(users[:0], items[:0], np.zeros(0))]
+    for user, here in zip(users, map(slice, start, np.append(start[1:], len(ratings)))):
+        known = row[here] >= 0
+        begin, size = first[row[here][known]], first[row[here][known] + 1] - first[row[here][known]]
+        at = np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
+        target, w = column[at], weight[at]
+        count = np.bincount(target, minlength=len(items))
+        count[own[here][own[here] >= 0]] = 0
+        norm = np.bincount(target, np.abs(w), len(items))
+        open_items = np.flatnonzero((count >= 2) & (norm != 0))
+        score = (np.bincount(target, w * np.repeat(value[here][known], size), len(items))[open_items] / norm[open_items])
+        best = np.argsort(-np.round(score, 9), kind="stable")[:n]
+        found.append((np.full(len(best), user), items[open_items[best]], score[best]))
+    return pd.DataFrame(dict(zip(("u", "i", "score"), map(np.concatenate, zip(*found)))))
+
+
 def recommend(current: DataFrame, similarity: DataFrame, n: int = 10, user: str = "user_id",
-              item: str = "movie_id", rating: str = "rating") -> DataFrame:
+              item: str = "movie_id", rating: str = "rating", block_ratings: int = 2_000_000,
+              block_sims: int = 4_000_000) -> DataFrame:
     """Top n unrated items per user by sum(sim * rating) / sum(|sim|) over at
     least two rated neighbours with a non-zero denominator; ties by item.
 
-    Each rating fans out to its item's neighbours (both pair directions), the
-    (user, candidate) sums are combined map-side, rated candidates are removed
-    by an anti join, and a per-user ranking bounded by ``rank <= n`` keeps n
-    (Spark trims each user to n rows per task before the ranking shuffle)."""
-    sims = similarity.where(F.col("similarity").isNotNull())
-    both = sims.select(F.col("item_a").alias("j"), F.col("item_b").alias("i"), "similarity").unionByName(
-        sims.select(F.col("item_b").alias("j"), F.col("item_a").alias("i"), "similarity"))
-    r = current.select(F.col(user).alias("u"), F.col(item).alias("j"), F.col(rating).cast("double").alias("r"))
+    A product of two sparse matrices in blocks: each task multiplies one block of
+    users by one block of candidate items and returns n rows a user, so there is
+    never a row per rating and neighbour. The number of blocks follows from the
+    rows of both sides. Rows without a user or an item are left out."""
     spark = current.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism * 4,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Neighbour rows are hash-partitioned on the candidate item, so the
-    # (user, candidate) aggregate is complete inside each task (no second
-    # shuffle) and each task's hash map holds only its share of candidates.
-    # The rating side is broadcast when provably small; otherwise the join
-    # shuffles on the neighbour key and the aggregate gets its own exchange.
-    contrib = both.repartition(parts, "i").join(broadcast_if_small(r), "j").groupBy("u", "i").agg(
-        F.sum(F.col("similarity") * F.col("r")).alias("num"),
-        F.sum(F.abs("similarity")).alias("den"), F.count("*").alias("k"))
-    rated = r.select("u", F.col("j").alias("i"))
-    cand = contrib.where((F.col("k") >= 2) & (F.col("den") != 0)).join(rated, ["u", "i"], "left_anti")
-    scored = cand.select("u", "i", (F.col("num") / F.col("den")).alias("score"))
+    sims = similarity.where(F.col("similarity").isNotNull())
+    r = current.select(F.col(user).alias("u"), F.col(item).alias("j"), F.col(rating).cast("double").alias("r")).dropna(
+        subset=["u", "j"])
+    user_blocks = -(-r.count() // block_ratings) or 1
+    item_blocks = max(2 * spark.sparkContext.defaultParallelism, -(-2 * sims.count() // block_sims))
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def block(key: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+    both = sims.select(F.inline(F.array(
+        F.struct(F.col("item_a").alias("j"), F.col("item_b").alias("i"), "similarity"),
+        F.struct(F.col("item_b").alias("j"), F.col("item_a").alias("i"), "similarity"))))
+    left = r.withColumn("p", block("u", user_blocks)).withColumn("q", every(item_blocks))
+    right = both.withColumn("p", every(user_blocks)).withColumn("q", block("i", item_blocks))
+    kinds = r.schema["u"].dataType.simpleString(), r.schema["j"].dataType.simpleString()
+    best = left.groupBy("p", "q").cogroup(right.groupBy("p", "q")).applyInPandas(
+        lambda a, b: _best_in_block(a, b, n), f"u {kinds[0]}, i {kinds[1]}, score double")
     # scores equal in exact arithmetic may differ in the last bits with the
     # summation order, so ranking compares them at 9 decimals
     w = Window.partitionBy("u").orderBy(F.round("score", 9).desc(), F.col("i"))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    ranked = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(F.col("u").alias(user), F.col("i").alias(item), "score", F.col("rank").cast("int"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import utc_date_from_seconds
 from quarry.operators import recommend as rec
+from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ordering import latest_per_key, page_rows as _page, sort_within_partitions as _swp
 from quarry.session import read_table, run_dir
 from quarry.sources.files import convert_to_avro as _to_avro, read_avro, read_delimited, write_delimited
@@ -42,22 +43,22 @@ def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.item_cooccurrence(_ratings(spark, data_dir))
 
 
-def similarity_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def similarities(spark: SparkSession, current: DataFrame) -> DataFrame:
     """Cosine similarities of current ratings, written and read back."""
     out = run_dir(spark, "item_cosine")
-    rec.item_cosine(rec.current_ratings(_ratings(spark, data_dir))).write.parquet(out)
+    rec.item_cosine(current).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def item_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine similarity of movies' current rating vectors (written table)."""
-    return similarity_table(spark, data_dir)
+    return similarities(spark, current_ratings(spark, data_dir))
 
 
 def recommend_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Ten best-scoring unrated movies per user."""
-    cur = rec.current_ratings(_ratings(spark, data_dir))
-    return rec.recommend(cur, similarity_table(spark, data_dir), n)
+    cur = current_ratings(spark, data_dir)
+    return rec.recommend(cur, similarities(spark, cur), n)
 
 
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,8 @@ def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_report(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
     """Rated and recommended movies with titles for chosen users (default: all)."""
-    cur = rec.current_ratings(_ratings(spark, data_dir))
-    recs = rec.recommend(cur, similarity_table(spark, data_dir), 10)
+    cur = current_ratings(spark, data_dir)
+    recs = rec.recommend(cur, similarities(spark, cur), 10)
     if users is not None:
         keys = users.select(F.col(users.columns[0]).alias("user_id")).distinct()
         cur = cur.join(keys, "user_id", "left_semi")
@@ -111,8 +112,8 @@ def lookup_user_ratings(spark: SparkSession, data_dir: str, users: DataFrame | N
     r = _ratings(spark, data_dir)
     if users is None:
         users = r.select("user_id").unionByName(spark.createDataFrame([(-1,)], "user_id bigint"))
-    keys = users.select(F.col(users.columns[0]).alias("user_id"))
-    return r.join(keys, "user_id", "left_semi").select("user_id", "movie_id", "rating", "rated_at")
+    keys = users.select(F.col(users.columns[0]).alias("user_id")).distinct()
+    return r.join(broadcast_if_small(keys), "user_id", "left_semi").select("user_id", "movie_id", "rating", "rated_at")
 
 
 def page_rows(spark: SparkSession, data_dir: str, offset: int = 0, limit: int = 20) -> DataFrame:

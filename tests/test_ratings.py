@@ -50,3 +50,14 @@ def test_lookup_with_repeats_and_unknown(spark, sf001):
     got = R.lookup_user_ratings(spark, sf001, users).count()
     want = spark.read.parquet(f"{sf001}/ratings.parquet").where(F.col("user_id") == 1).count()
     assert got == want
+
+
+def test_recommend_blocks_do_not_change_the_result(spark):
+    from quarry.operators.recommend import recommend
+    # Made-up ratings and similarities: a user without a second neighbour gets nothing.
+    current = spark.createDataFrame([(1, 1, 4), (1, 2, 2), (2, 1, 5), (None, 1, 3)], "user_id bigint, movie_id bigint, rating int")
+    sims = spark.createDataFrame([(1, 2, 0.9), (1, 3, 0.5), (2, 3, 0.5), (1, 4, 0.3), (2, 4, 0.1), (1, 5, None)],
+                                 "item_a bigint, item_b bigint, similarity double")
+    for size in (1, 1000):
+        got = recommend(current, sims, block_ratings=size, block_sims=size).orderBy("rank").collect()
+        assert [(r.user_id, r.movie_id, round(r.score, 6), r["rank"]) for r in got] == [(1, 4, 3.5, 1), (1, 3, 3.0, 2)]
