@@ -55,6 +55,8 @@ def near_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, limit: flo
     open_pairs = [(0, len(left), 0, len(right))]
     while open_pairs:
         a, b, c, d = open_pairs.pop()
+        if a == b or c == d:  # half of a run of one
+            continue
         gap = np.maximum(0, np.maximum(on_left[a:b].min(0) - on_right[c:d].max(0), on_right[c:d].min(0) - on_left[a:b].max(0)))
         if gap @ gap > reach * reach:
             continue

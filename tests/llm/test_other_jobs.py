@@ -6,7 +6,7 @@ import numpy as np
 
 from quarry.llm.chat_format import rotate_perspectives
 from quarry.llm.url_filters import judge_captures
-from quarry.llm.vector_dedup import near_duplicate_vectors
+from quarry.llm.vector_dedup import near_duplicate_vectors, near_pairs
 
 
 def test_vector_links(spark):
@@ -29,6 +29,16 @@ def test_vector_links(spark):
     assert linked.any()
 
 
+def test_runs_of_uneven_length():
+    rng = np.random.default_rng(3)
+    data = rng.normal(size=(2048, 4))
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    for m, n in ((0, 5), (1, 257), (1, 2048), (2048, 3), (700, 300)):
+        left, right = data[:m], data[-n:]
+        got = {(int(i), int(j)) for a, b in near_pairs(left, right, np.eye(2, 4), 0.93) for i, j in zip(a, b)}
+        assert got == set(map(tuple, np.argwhere(left @ right.T >= 0.93).tolist()))
+
+
 def test_lists_apply_as_of_the_fetch(spark):
     day = lambda n: datetime(2025, 1, n)
     changes = spark.createDataFrame([
