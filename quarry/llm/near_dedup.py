@@ -3,9 +3,10 @@
 A document's set of word shingles is summarised in 128 registers. Each keeps the
 smallest hash of its bucket as a count of leading zeros and ten mantissa bits.
 Four registers make a band; documents that agree in one of the 32 bands are
-candidates. A pair at the threshold of 0.75 is missed with a chance of about
-five in a million. Registers then estimate the similarity, corrected for chance
+candidates. Registers then estimate the similarity, corrected for chance
 agreement, and pairs that could reach the threshold are confirmed on full sets.
+Both steps together miss a pair at the threshold of 0.75 with a chance of about
+one in a hundred thousand.
 
 No group is expanded into all its pairs. Documents with equal sets are one node.
 In each band, every document is first compared with three leading ones; only where
@@ -46,7 +47,8 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     zeros = 49 - np.frexp(rest.astype(np.float64))[1]
     mantissa = ((rest << (zeros + 1).astype(np.uint64)) & np.uint64((1 << 49) - 1)) >> np.uint64(49 - MANTISSA)
     values = (zeros << MANTISSA | mantissa.astype(np.int64)).astype("<u2")
-    return values[_LENDERS[np.arange(REGISTERS), filled[_LENDERS].argmax(axis=1)]]
+    borrowed = values[_LENDERS[np.arange(REGISTERS), filled[_LENDERS].argmax(axis=1)]]
+    return np.where(filled, values, borrowed)
 
 
 def may_reach(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray, threshold: float) -> np.ndarray:
