@@ -2,8 +2,10 @@
 
 Only documents carry labels, and one offending sentence makes a document toxic.
 So the model scores sentences and combines them by noisy-or: a document is clean
-when all its sentences are. Training sends the document's error back to its
-sentences, and the trained model then tells which sentences offend.
+when all its sentences are. Weights only speak for an offence, and the score of a
+sentence without evidence counts once per document, so length alone makes no
+document toxic. Training sends the document's error back to its sentences, and
+the trained model then tells which sentences offend.
 """
 
 from __future__ import annotations
@@ -49,6 +51,11 @@ class SentenceModel:
     weights: np.ndarray
     bias: float
 
+    @property
+    def background(self) -> float:
+        """Score of a sentence without evidence."""
+        return float(1 / (1 + np.exp(-self.bias)))
+
     def score(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         """For each text, the score of each of its sentences, 0 to 1."""
         for words, sentence, count in _sentences(texts):
@@ -56,12 +63,18 @@ class SentenceModel:
             yield 1 / (1 + np.exp(-(np.bincount(row, self.weights[at], count) + self.bias)))
 
 
-def noisy_or(scores: np.ndarray) -> float:
-    """Chance that at least one sentence offends; 0 without sentences."""
-    return float(-np.expm1(np.log1p(-np.minimum(scores, 1 - 1e-12)).sum()))
+def noisy_or(scores: np.ndarray, background: float = 0.0) -> float:
+    """Chance that at least one sentence offends; 0 without sentences.
+
+    ``background`` is in every score and counts once, however many there are.
+    """
+    if not len(scores):
+        return 0.0
+    once = np.log1p(-background)
+    return float(-np.expm1((np.log1p(-np.minimum(scores, 1 - 1e-12)) - once).sum() + once))
 
 
-def fit(texts: Sequence[str | None], labels: Sequence[int], rounds: int = 150, penalty: float = 2e-4,
+def fit(texts: Sequence[str | None], labels: Sequence[int], rounds: int = 1_200, penalty: float = 2e-4,
         min_docs: int = 5, min_deviation: float = 4.0) -> SentenceModel:
     """Train on document labels.
 
@@ -93,15 +106,17 @@ def fit(texts: Sequence[str | None], labels: Sequence[int], rounds: int = 150, p
     weights, seen, bias, bias_seen = np.zeros(len(known)), np.full(len(known), 1e-8), -4.0, 1e-8
     for _ in range(rounds):
         score = 1 / (1 + np.exp(-(np.bincount(row, weights[column], count) + bias)))
-        clean = np.exp(np.bincount(doc_of, np.log1p(-np.minimum(score, 1 - 1e-12)), len(toxic)))
-        error = np.where(toxic > 0, -clean / np.maximum(1 - clean, 1e-9), 1.0)[doc_of] * score / len(toxic)
-        slope = np.bincount(column, error[row], len(known))
+        background = 1 / (1 + np.exp(-bias))
+        once = np.log1p(-background)
+        clean = np.exp(np.bincount(doc_of, np.log1p(-np.minimum(score, 1 - 1e-12)) - once, len(toxic)) + once)
+        error = np.where(toxic > 0, -clean / np.maximum(1 - clean, 1e-9), 1.0) / len(toxic)
+        slope = np.bincount(column, (error[doc_of] * score)[row], len(known))
+        bias_slope = (error[doc_of] * (score - background)).sum() + error.sum() * background
         seen += slope ** 2
-        bias_seen += error.sum() ** 2
+        bias_seen += bias_slope ** 2
         step = 0.5 / np.sqrt(seen)
-        weights -= step * slope
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty, 0)
-        bias -= 0.2 * error.sum() / np.sqrt(bias_seen)
+        weights = np.maximum(weights - step * (slope + penalty), 0)
+        bias -= 0.2 * bias_slope / np.sqrt(bias_seen)
     used = np.flatnonzero(weights)
     if not len(used):
         return SentenceModel(np.zeros(1, np.uint64), np.zeros(1), bias)
@@ -117,7 +132,7 @@ def score_documents(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(noisy_or(s), int(s.argmax()) if len(s) else None) for s in model.score(batch["text"])]
+            rows = [(noisy_or(s, model.background), int(s.argmax()) if len(s) else None) for s in model.score(batch["text"])]
             out = pd.DataFrame(rows, columns=["score", "worst"]).astype({"worst": "Int64"})
             out.insert(0, id_col, batch["id"].array)
             yield out
