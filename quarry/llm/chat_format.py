@@ -7,7 +7,7 @@ between several people thus gives one training text for each of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import read_table
@@ -34,22 +34,36 @@ def _render(turns: Column, speaker: Column, system: str) -> Column:
 
 def rotate_perspectives(turns: DataFrame, system: str = "system", part_turns: int = 64) -> DataFrame:
     """One row per conversation, part and participant: ``conv_id``, ``part``,
-    ``speaker``, ``text``, ``trained`` (spans to learn) and ``n_turns``.
+    ``speaker``, ``text``, ``trained`` (spans to learn), ``n_turns``, ``carried``
+    and ``start``.
 
     A part holds the turns numbered within ``part_turns`` of each other, so a
-    conversation of any length is spread over many rows and tasks. Turns go by
-    number, then role and text; equal repeated turns count once. A null text is
-    empty, a turn without a number comes first in part 0, and one without a role
-    is by an unknown user, who is never the assistant. Turns of role ``system``
-    are instructions, not a participant's. Turns without a conversation id form
-    no dialogue and are left out.
+    conversation of any length is spread over many rows and tasks. Every part is
+    rendered for all participants of the conversation, and begins with the
+    instructions of earlier parts: its first ``carried`` characters. What follows
+    them starts at character ``start`` of the whole rendering, which is these
+    pieces joined by part.
+
+    Turns go by number, then role and text; equal repeated turns count once. A
+    null text is empty, a turn without a number comes first in part 0, and one
+    without a role is by an unknown user, who is never the assistant. Turns of
+    role ``system`` are instructions, not a participant's. Turns without a
+    conversation id form no dialogue and are left out.
     """
     turn = F.struct("turn", "role", F.coalesce("text", F.lit("")).alias("text"))
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part")
-    dialogues = (turns.where("conv_id is not null").groupBy("conv_id", part).agg(F.array_sort(F.collect_set(turn)).alias("turns")))
-    people = F.array_distinct(F.filter(F.col("turns.role"), lambda r: r.isNotNull() & (r != system)))
-    each = dialogues.withColumn("speaker", F.explode(people)).withColumn("out", _render(F.col("turns"), F.col("speaker"), system))
-    return each.select("conv_id", "part", "speaker", "out.text", "out.trained", F.size("turns").alias("n_turns"))
+    told = turns.where("conv_id is not null").select("conv_id", "role", part, turn.alias("said"))
+    dialogues = told.groupBy("conv_id", "part").agg(F.array_sort(F.collect_set("said")).alias("turns"))
+    instruction = F.when(F.col("role") == system, F.struct("part", "said"))
+    whole = told.groupBy("conv_id").agg(F.collect_set(F.when(F.col("role") != system, F.col("role"))).alias("people"),
+                                        F.array_sort(F.collect_set(instruction)).alias("instructions"))
+    earlier = F.transform(F.filter("instructions", lambda i: i["part"] < F.col("part")), lambda i: i["said"])
+    each = (dialogues.join(whole, "conv_id").withColumn("earlier", earlier).withColumn("speaker", F.explode("people"))
+            .withColumn("out", _render(F.concat("earlier", "turns"), F.col("speaker"), system))
+            .withColumn("carried", F.length(_render(F.col("earlier"), F.col("speaker"), system)["text"])))
+    before = Window.partitionBy("conv_id", "speaker").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.length("out.text") - F.col("carried")).over(before), F.lit(0))
+    return each.select("conv_id", "part", "speaker", "out.text", "out.trained", F.size("turns").alias("n_turns"), "carried", start.alias("start"))
 
 
 def rotated_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

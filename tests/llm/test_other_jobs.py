@@ -64,3 +64,21 @@ def test_each_participant_is_the_assistant_once(spark):
     assert [ann["text"][s["start"]:s["end"]] for s in ann["trained"]] == ["Hi", ""]
     assert "<|user|>bo\nHé 😀<|end|>" in ann["text"] and "<|system|>\nBe kind." in ann["text"] and "<|user|>unknown\n?" in ann["text"]
     assert [rows[1, "bo"]["text"][s["start"]:s["end"]] for s in rows[1, "bo"]["trained"]] == ["Hé 😀"]
+
+
+def test_parts_of_a_long_dialogue_make_up_the_whole(spark):
+    # The dialogue is made up for the test.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "cy", "Hello"), (1, 70, "system", "Be brief.")]
+    turns += [(1, i, ("ann", "bo")[i % 2], f"é {i}") for i in range(2, 200) if i != 70]
+    turns = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")
+    whole = {r["speaker"]: r for r in rotate_perspectives(turns, part_turns=1000).collect()}
+    parts = sorted(rotate_perspectives(turns).collect(), key=lambda r: r["part"])
+    assert set(whole) == {"ann", "bo", "cy"} and len(parts) == 12
+    for speaker, full in whole.items():
+        text, trained = "", []
+        for r in (r for r in parts if r["speaker"] == speaker):
+            assert r["start"] == len(text) and r["text"].startswith("<|system|>\nBe kind.<|end|>\n")
+            assert ("Be brief." in r["text"]) == (r["part"] > 0)
+            text += r["text"][r["carried"]:]
+            trained += [(s["start"] - r["carried"] + r["start"], s["end"] - r["carried"] + r["start"]) for s in r["trained"]]
+        assert (text, trained) == (full["text"], [tuple(s) for s in full["trained"]])
