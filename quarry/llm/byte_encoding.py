@@ -2,9 +2,10 @@
 
 A text repeats most of its words, and no token reaches from one word into the space
 before the next. So texts are split into words and stored as word numbers, in blocks
-that share a list of words. Each distinct word of the whole corpus is encoded once,
-and its ids are decoded once, by a join with the vocabulary. Both then go back to the
-blocks, where they are put together by position.
+that share a list of words. The lists are parted by word, so that each distinct word
+of the whole corpus meets in one place, where it is encoded once. Its ids go back to
+the blocks and are put together by position. Ids are decoded by a join with the
+vocabulary, which is small enough for every task to hold.
 """
 
 from __future__ import annotations
@@ -12,21 +13,22 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.session import read_table, run_dir
-
-# A word takes the white space before it. The controls from 1C to 1F are no white space to tokenizers.
-_WORDS = re.compile(r"[^\S\x1C-\x1F]*(?:\S|[\x1C-\x1F])+|\s+")
-
+from quarry.session import read_table, run_dir, shuffle_parts
 
 def byte_letters() -> dict[str, int]:
     """The characters that stand for bytes in vocabulary files: printable bytes are
@@ -35,39 +37,86 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
 
 
-def vocabulary(spark: SparkSession, definition: str) -> DataFrame:
-    """``id`` and ``piece`` (bytes) of each entry of a tokenizer file."""
+def pieces(definition: str) -> list[bytes]:
+    """The bytes that each id of a tokenizer file stands for."""
     model, letters = json.loads(definition), byte_letters()
-    special = {t["id"]: t["content"].encode() for t in model["added_tokens"]}
-    pieces = {i: bytes(letters[c] for c in p) for p, i in model["model"]["vocab"].items() if i not in special}
-    return spark.createDataFrame(pd.DataFrame({"id": [*pieces, *special], "piece": [*pieces.values(), *special.values()]}), "id int, piece binary")
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
+    ids = model["model"]["vocab"] | special
+    found = [b""] * (max(ids.values()) + 1)
+    for piece, i in ids.items():
+        found[i] = piece.encode() if piece in special else bytes(letters[c] for c in piece)
+    return found
+
+
+def word_pattern(special: list[str]) -> re.Pattern:
+    """Matches words, each with the white space before it.
+
+    A tokenizer always cuts between letters or digits and the punctuation listed
+    here. Runs with anything else in them stay whole, apostrophes and the special
+    tokens' own marks among them. The controls from 1C to 1F are no white space to
+    tokenizers.
+    """
+    letters = "A-Za-z0-9À-ÖØ-öø-ÿ"
+    marks = "".join(re.escape(c) for c in string.punctuation if c != "'" and c not in "".join(special))
+    space = r"[^\S\x1C-\x1F]"
+    end = rf"(?=[{letters}{marks}]|{space}|\Z)"
+    return re.compile(rf"{space}*+(?:[{letters}]++{end}|[{marks}]++{end}|(?:\S|[\x1C-\x1F])++)|\s+")
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Integers compressed byte by byte of all: the high ones are mostly zero."""
+    return zstandard.ZstdCompressor(level=3).compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
-def numbered_words(docs: DataFrame, block_words: int = 4_000_000, block_entries: int = 100_000) -> DataFrame:
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
+def numbered_words(docs: DataFrame, special: list[str], parts: int, block_words: int = 5_000_000, block_entries: int = 400_000) -> DataFrame:
     """Texts as word numbers, and the words that the numbers stand for.
 
-    A row is either a document, with ``id``, ``n`` words and their ``numbers`` (an
-    array's bytes), or one of the ``word``s of its block, whose number is ``n``. A
-    block ends with the document that takes it past either size.
+    There are three kinds of rows. A document has its ``id`` and ``size`` in words.
+    One row a block has the numbers of all its documents' words as ``data`` and no
+    id. A ``part`` of the block's words has its list as ``data`` and how many words
+    are in each class of frequency. Frequent words have small numbers: words are
+    numbered by class, then part, then place in the list. A block ends with the
+    document that takes it past either size.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, known, filled = TaskContext.get().partitionId() << 33, {}, 0
+        split = word_pattern(special).findall
+        block, known, texts, filled = TaskContext.get().partitionId() << 33, {}, [], 0
+
+        def close() -> pd.DataFrame:
+            nonlocal block, known, texts, filled
+            numbers = np.concatenate([n for _, n in texts])
+            rank = [32 - n.bit_length() for n in np.bincount(numbers, minlength=len(known)).tolist()]
+            listed = sorted((zlib.crc32(w.encode()) % parts, rank[n], w) for w, n in known.items())
+            order = np.lexsort(([p for p, _, _ in listed], [r for _, r, _ in listed]))
+            place = np.zeros(len(known), np.uint32)
+            place[[known[listed[i][2]] for i in order]] = np.arange(len(known))
+            rows = [(block, i, key, len(n), None, None, None) for i, (key, n) in enumerate(texts)]
+            rows.append((block, None, None, None, None, None, _packed(place[numbers])))
+            for part, entries in groupby(listed, itemgetter(0)):
+                entries = list(entries)
+                words = json.dumps([w for _, _, w in entries], ensure_ascii=False).encode()
+                rows.append((block, None, None, None, part, np.bincount([r for _, r, _ in entries], minlength=33), zstandard.compress(words)))
+            block, known, texts, filled = block + 1, {}, [], 0
+            return pd.DataFrame(rows, columns=["block", "doc", "id", "size", "part", "classes", "data"], dtype=object)
+
         for batch in batches:
-            rows = []
             for key, text in zip(batch["id"], batch["text"]):
-                words = _WORDS.findall(text or "")
+                words = split(text or "")
                 for word in set(words).difference(known):
-                    rows.append((block, None, len(known), None, word))
                     known[word] = len(known)
-                numbers = np.fromiter(map(known.__getitem__, words), np.uint32, len(words))
-                rows.append((block, key, len(words), numbers.astype(f"<u{2 if len(known) <= 1 << 16 else 4}").tobytes(), None))
-                filled += len(words)
+                texts.append((key, np.fromiter(map(known.__getitem__, words), np.uint32, len(words))))
+                filled += len(words) + 1
                 if filled >= block_words or len(known) >= block_entries:
-                    block, known, filled = block + 1, {}, 0
-            yield pd.DataFrame(rows, columns=["block", "id", "n", "numbers", "word"])
+                    yield close()
+        if texts:
+            yield close()
 
     return docs.select(F.col("id").cast("string").alias("id"), "text").mapInPandas(
-        run, "block bigint, id string, n bigint, numbers binary, word string")
+        run, "block bigint, doc int, id string, size bigint, part int, classes array<int>, data binary")
 
 
 @lru_cache(1)
@@ -78,28 +127,32 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_words(words: DataFrame, definition: str) -> DataFrame:
-    """``word`` and its ``ids`` for each row of ``words``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(definition)
-        for batch in batches:
-            found = tokenizer.encode_batch(batch["word"].tolist(), add_special_tokens=False)
-            yield pd.DataFrame({"word": batch["word"], "ids": [f.ids for f in found]})
-
-    return words.select("word").mapInPandas(run, "word string, ids array<int>")
+def encode_words(lists: DataFrame, definition: str) -> DataFrame:
+    """Lists of words with their ids in place of the words: the number of ids of each
+    word, then all ids. Every distinct word is encoded once."""
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        lists = [json.loads(zstandard.decompress(d)) for d in group["data"]]
+        words, known = list(set().union(*lists)), {}
+        for i in range(0, len(words), 5_000):
+            some = words[i:i + 5_000]
+            known |= {w: f.ids for w, f in zip(some, _tokenizer(definition).encode_batch_fast(some, add_special_tokens=False))}
+        ids = ([known[w] for w in listed] for listed in lists)
+        return group.assign(data=[_packed(np.array([*map(len, x), *chain.from_iterable(x)])) for x in ids])
 
+    return lists.select("block", "part", "classes", "data").groupBy("part").applyInPandas(
+        run, "block bigint, part int, classes array<int>, data binary")
 
-def decode_ids(rows: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
-    """``key`` and ``surface``, the bytes of its row's ``ids`` in their order.
 
-    The vocabulary is as large as the tokenizer's at any corpus size, so it is
-    broadcast. Ids that it lacks have no bytes. Keys are distinct, and short, as
-    each id travels with one.
-    """
-    pieces = rows.select(key, F.posexplode("ids").alias("at", "id")).join(
-        F.broadcast(vocabulary.select("id", F.hex("piece").alias("piece"))), "id")
-    in_order = F.array_sort(F.collect_list(F.struct("at", "piece")))
-    return pieces.groupBy(key).agg(F.unhex(F.array_join(in_order["piece"], "")).alias("surface"))
+def _ids_by_number(lists: pd.DataFrame) -> list[bytes]:
+    """The ids of each word of a block, given the lists of all its parts."""
+    found, rank = [], []
+    for classes, data in lists.sort_values("part")[["classes", "data"]].itertuples(index=False):
+        size, data = int(classes.sum()), _unpacked(data)
+        stop = 4 * np.cumsum(data[:size], dtype=np.int64)
+        ids = data[size:].tobytes()
+        found += [ids[i:j] for i, j in zip([0, *stop[:-1].tolist()], stop.tolist())]
+        rank.append(np.repeat(np.arange(len(classes)), classes))
+    return [found[i] for i in np.argsort(np.concatenate(rank), kind="stable").tolist()] if found else []
 
 
 def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -112,24 +165,24 @@ def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", t
     other columns are left out.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "byte_encoding")
-    numbered_words(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))).write.parquet(f"{folder}/numbered")
-    texts, listed = (spark.read.parquet(f"{folder}/numbered").where(kind) for kind in ("word is null", "word is not null"))
-    encode_words(listed.select("word").distinct(), definition).withColumn("key", F.monotonically_increasing_id()).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    known = words.join(decode_ids(words, "key", vocabulary(spark, definition)), "key")
-
-    def run(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        ids, surfaces = [b""] * len(words), [b""] * len(words)
-        for n, found, surface in zip(words["n"], words["ids"], words["surface"]):
-            ids[n], surfaces[n] = np.asarray(found, "<u4").tobytes(), surface
-        rows = []
-        for key, n, numbers in zip(texts["id"], texts["n"], texts["numbers"]):
-            at = np.frombuffer(numbers, f"<u{len(numbers) // n}").tolist() if n else []
-            joined = b"".join([ids[i] for i in at])
-            rows.append((key, len(joined) // 4, joined, b"".join([surfaces[i] for i in at]).decode("utf-8", "replace")))
+    surfaces, special = pieces(definition), [t["content"] for t in json.loads(definition)["added_tokens"]]
+    numbered = numbered_words(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), special, shuffle_parts(spark))
+    numbered.write.parquet(f"{folder}/numbered")
+    texts, lists = (spark.read.parquet(f"{folder}/numbered").where(kind) for kind in ("part is null", "part is not null"))
+
+    def run(texts: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
+        known = _ids_by_number(lists)
+        numbers = _unpacked(texts["data"].dropna().iloc[0])
+        rows, start = [], 0
+        for key, size in texts[texts["doc"].notna()].sort_values("doc")[["id", "size"]].itertuples(index=False):
+            stop = start + int(size)
+            ids = b"".join([known[i] for i in numbers[start:stop].tolist()])
+            start = stop
+            text = b"".join([surfaces[i] for i in np.frombuffer(ids, "<u4").tolist()])
+            rows.append((key, len(ids) // 4, ids, text.decode("utf-8", "replace")))
         return pd.DataFrame(rows, columns=["id", "n_tokens", "ids", "decoded"])
 
-    blocks = texts.drop("word").groupBy("block").cogroup(listed.drop("id", "numbers").join(known, "word").select("block", "n", "ids", "surface").groupBy("block"))
+    blocks = texts.select("block", "doc", "id", "size", "data").groupBy("block").cogroup(encode_words(lists, definition).groupBy("block"))
     return blocks.applyInPandas(run, "id string, n_tokens bigint, ids binary, decoded string").select(
         F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "n_tokens", "ids", "decoded")
 
