@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,11 +22,15 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quarry.session import read_table
 
 # How byte-level models split text into words before merging bytes.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as long as this exhausts the stack of the faster library.
+_LONG_SPACE = 50_000
+_SPACES = re.compile(rf"\s{{{_LONG_SPACE}}}")
 _COLUMNS = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -44,9 +49,20 @@ class ByteEncoder:
         letters = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
         ranks = {bytes(letters[c] for c in piece): i for piece, i in model["model"]["vocab"].items() if piece not in specials}
         self.special = tuple(specials)
+        self.definition = definition
         self.encoding = tiktoken.Encoding("documents", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=specials)
 
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """The slower library, which takes white space of any length."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def __call__(self, text: str) -> bytes:
+        if len(text) > _LONG_SPACE and _SPACES.search(text):
+            return array("I", self.patient.encode(text, add_special_tokens=False).ids).tobytes()
         ids = (self.encoding.encode(text, allowed_special="all") if any(s in text for s in self.special)
                else self.encoding.encode_ordinary(text))
         return array("I", ids).tobytes()
