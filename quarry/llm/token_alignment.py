@@ -17,7 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -30,11 +30,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.byte_encoding import byte_letters, tokenizer_definition
+from quarry.llm.packing import ByteEncoder
 from quarry.session import read_table, run_dir
 
 # Neither tokenizer joins a space that follows another character with what is before it.
 _CUTS = re.compile(r"(?<=\S) ")
 _PARTS = 16
+_LONG_WORD = 10_000  # the faster library takes no white space of any length
+_SLICE = 1 << 21  # characters split and aligned at once
 _SHIFT = 28
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -60,11 +63,15 @@ class WordAligner:
         self.left.encode_special_tokens = True
         self.left.no_truncation()
         self.left.no_padding()
+        self.fast = ByteEncoder(definition).encoding.encode_ordinary
         letters = byte_letters()
         self.left_bytes = {i: bytes(letters.get(c, 32) for c in p) for p, i in self.left.get_vocab().items()}
         self.right = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = map(self.right.id_to_piece, range(self.right.get_piece_size()))
         self.right_bytes = [bytes([int(p[3:5], 16)]) if self.right.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.left_size = np.array([len(self.left_bytes[i]) for i in range(len(self.left_bytes))])
+        self.right_size = np.array(list(map(len, self.right_bytes)))
+        self.names = [str(i) for i in range(max(len(self.left_size), len(self.right_size)))]
         self.space = self.right.piece_to_id("▁")
         self.forget()
 
@@ -76,32 +83,43 @@ class WordAligner:
         self.links: list[np.ndarray] = []
 
     def learn(self, words: list[str]) -> None:
-        left = self.left.encode_batch([" " + w for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, left, self.right.encode(words, num_threads=1)):
-            self.numbers[word] = len(self.counts)
-            self._align(word, a.ids, b if word else [self.space])
-
-    def _align(self, word: str, a: list[int], b: list[int]) -> None:
-        whole = (" " + word).encode()
-        if b"".join(map(self.left_bytes.__getitem__, a)) != whole or b"".join(map(self.right_bytes.__getitem__, b)) != whole:
-            self.odd.add(word)
-        i = j = first_i = first_j = 0
-        end_a, end_b = len(self.left_bytes[a[0]]), len(self.right_bytes[b[0]])
-        links, groups = [], []
-        while True:
-            links.append(b[j] << _SHIFT | a[i])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                first_i, first_j = i, j
-            if i == len(a) or j == len(b):
-                break
-            end_a += step_a and len(self.left_bytes[a[i]])
-            end_b += step_b and len(self.right_bytes[b[j]])
-        self.counts.append((len(a), len(b), len(groups), len(links)))
-        self.groups.append(";".join(groups))
-        self.links.append(np.array(links, np.int64))
+        """Align all ``words`` at once, by where their tokens end."""
+        left = [self.fast(" " + w) if len(w) < _LONG_WORD else self.left.encode(" " + w, add_special_tokens=False).ids for w in words]
+        right = [ids if w else [self.space] for w, ids in zip(words, self.right.encode(words, num_threads=1))]
+        for i, word in enumerate(words):
+            self.numbers[word] = len(self.numbers)
+            whole = (" " + word).encode()
+            if b"".join([self.right_bytes[b] for b in right[i]]) != whole or b"".join([self.left_bytes[a] for a in left[i]]) != whole:
+                self.odd.add(word)
+                left[i] = right[i] = []
+        (a, ends_a, n_a), (b, ends_b, n_b) = _ends(left, self.left_size), _ends(right, self.right_size)
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        ends = ends[np.diff(ends, prepend=-1) > 0]  # a link ends wherever a token does
+        at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        links = b[at_b] << _SHIFT | a[at_a]
+        n_links = np.bincount(ends >> 32, minlength=len(words))
+        shared = (ends_a[at_a] == ends) & (ends_b[at_b] == ends)
+        n_groups = np.bincount(ends[shared] >> 32, minlength=len(words))
+        self.counts += zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), n_links.tolist())
+        self.links += np.split(links, np.cumsum(n_links)[:-1])
+        names_a, names_b = ([self.names[i] for i in ids.tolist()] for ids in (a, b))
+        i = j = 0
+        groups = []
+        for next_i, next_j in zip((at_a[shared] + 1).tolist(), (at_b[shared] + 1).tolist()):
+            one = next_i - i == 1 == next_j - j
+            groups.append(f"{names_a[i]}|{names_b[j]}" if one else f"{','.join(names_a[i:next_i])}|{','.join(names_b[j:next_j])}")
+            i, j = next_i, next_j
+        stop = np.cumsum(n_groups).tolist()
+        self.groups += [";".join(groups[i:j]) for i, j in zip([0, *stop[:-1]], stop)]
+
+
+def _ends(tokens: list[list[int]], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids, where each ends (the word's place in the high half), and ids per word."""
+    count = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    ids = np.fromiter(chain.from_iterable(tokens), np.int64, count.sum())
+    ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes[ids])])
+    first = np.repeat(np.cumsum(count) - count, count)
+    return ids, (np.repeat(np.arange(len(tokens)), count) << 32) + ends[1:] - ends[first], count
 
 
 @lru_cache(1)
@@ -164,18 +182,20 @@ def aligned_blocks(docs: DataFrame, definition: str, model: bytes, digest: bool,
 
         filled = 0
         for batch in batches:
-            for key, text in zip(batch["id"], batch["text"]):
-                words = _CUTS.split(text) if text else []
-                if new := list(set(words).difference(aligner.numbers)):
+            size = batch["text"].str.len().fillna(0).cumsum() // _SLICE
+            for _, some in batch.groupby(size):
+                split = [_CUTS.split(t) if t else [] for t in some["text"]]
+                if new := list(set().union(*split).difference(aligner.numbers)):
                     aligner.learn(new)
-                if not aligner.odd.isdisjoint(words):
-                    words = []
-                numbers = np.fromiter(map(aligner.numbers.__getitem__, words), np.int64, len(words))
-                joined = ";".join([aligner.groups[i] for i in numbers.tolist()])
-                ids.append(key)
-                texts.append(numbers)
-                groups.append(hashlib.sha256(joined.encode()).hexdigest() if digest and joined else joined)
-                filled += len(words) + 1
+                for key, words in zip(some["id"], split):
+                    if not aligner.odd.isdisjoint(words):
+                        words = []
+                    numbers = np.fromiter(map(aligner.numbers.__getitem__, words), np.int64, len(words))
+                    joined = ";".join([aligner.groups[i] for i in numbers.tolist()])
+                    ids.append(key)
+                    texts.append(numbers)
+                    groups.append(hashlib.sha256(joined.encode()).hexdigest() if digest and joined else joined)
+                    filled += len(words) + 1
                 if filled >= block_words:
                     yield close()
                     filled = 0
