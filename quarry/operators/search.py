@@ -95,19 +95,12 @@ def document_vectors(docs: DataFrame, stop_words: list[str], max_features: int =
     return steps.fit(words).transform(words).select("doc_id", "features")
 
 
-def _raw_search_weights(docs: DataFrame, text: str) -> DataFrame:
-    """(doc_id, term, w) with w = tf * ln(1 + N / df)."""
-    tf = term_counts(docs, search_terms(F.col(text)))
-    n_docs = docs.count()
-    df = tf.groupBy("term").agg(F.count("*").alias("df"))
-    return tf.join(broadcast_if_small(df), "term").withColumn(
-        "w", F.col("tf") * F.ln(1 + F.lit(float(n_docs)) / F.col("df")))
-
-
 def search_weights(docs: DataFrame, text: str = "text") -> DataFrame:
     """(doc_id, term, nw): tf * ln(1 + N / df) divided by the document's
     weight-vector length over all its terms."""
-    w = _raw_search_weights(docs, text)
+    tf = term_counts(docs, search_terms(F.col(text)))
+    df = tf.groupBy("term").agg(F.count("*").alias("df"))
+    w = tf.join(broadcast_if_small(df), "term").withColumn("w", F.col("tf") * F.ln(1 + F.lit(float(docs.count())) / F.col("df")))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
     return w.select("doc_id", "term", (F.col("w") / norm).alias("nw"))
 
@@ -118,25 +111,6 @@ def query_terms(spark, query: str) -> DataFrame:
     return q.select(F.explode(F.array_distinct(search_terms(F.col("q")))).alias("term"))
 
 
-def search_match(docs: DataFrame, query: str, k: int = 10, where: Column | None = None,
-                 text: str = "text") -> DataFrame:
-    """Documents with any query term, by summed normalised TF-IDF; top k.
-    Corpus statistics always come from all documents; ``where`` only removes
-    documents from the result."""
-    spark = docs.sparkSession
-    terms = [r[0] for r in query_terms(spark, query).collect()]
-    w = _raw_search_weights(docs, text)
-    # one aggregate per document gives both its length and its query-term
-    # weight: no sort of all weights and no second pass over them
-    per_doc = w.groupBy("doc_id").agg(
-        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"),
-        F.sum(F.when(F.col("term").isin(*terms), F.col("w"))).alias("qw"))
-    scores = per_doc.where(F.col("qw").isNotNull()).select("doc_id", (F.col("qw") / F.col("norm")).alias("score"))
-    if where is not None:
-        scores = scores.join(docs.where(where).select("doc_id"), "doc_id", "left_semi")
-    return scores.orderBy(F.col("score").desc(), F.col("doc_id")).limit(k)
-
-
 def search_phrase(docs: DataFrame, phrase: str, text: str = "text") -> DataFrame:
     """Documents containing the phrase's terms adjacent and in order, with
     the number of start positions. Documents missing any phrase term are
@@ -151,7 +125,8 @@ def search_phrase(docs: DataFrame, phrase: str, text: str = "text") -> DataFrame
     has_all = F.forall(p, lambda t: F.array_contains(F.col("toks"), t))
     starts = F.sequence(F.lit(1), F.greatest(F.size("toks") - m + 1, F.lit(1)))
     hits = F.size(F.filter(starts, lambda i: F.slice(F.col("toks"), i, m) == p)).cast("bigint")
-    d = docs.select("doc_id", toks.alias("toks")).where(has_all)
+    # behind explode, the text is split once instead of once per position
+    d = docs.select("doc_id", F.explode(F.array(toks)).alias("toks")).where(has_all)
     return d.select("doc_id", hits.alias("hits")).where(F.col("hits") > 0)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import clustering, search
+from quarry.operators import clustering, search, search_index
 from quarry.session import read_table, run_dir, spread
 
 DEFAULT_QUERY = "the river"
@@ -55,11 +55,14 @@ def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_match(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
-    return search.search_match(_docs(spark, data_dir), query, k)
+    """The ``k`` best documents with any word of ``query``; the index is built at the first search."""
+    return search_index.rank_documents(search_index.stored_index(_docs(spark, data_dir)), query, k)
 
 
 def search_filtered(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
-    return search.search_match(_docs(spark, data_dir), query, k, where=F.col("n_chars") > 1000)
+    """As :func:`search_match`, among documents of more than 1,000 characters."""
+    docs = _docs(spark, data_dir)
+    return search_index.rank_documents(search_index.stored_index(docs), query, k, docs.where("n_chars > 1000"))
 
 
 def search_phrase(spark: SparkSession, data_dir: str, phrase: str = DEFAULT_PHRASE) -> DataFrame:
