@@ -8,11 +8,16 @@ changes does not gather them in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import shuffle_parts
+
 
 def upsert_latest(base: DataFrame, changes: DataFrame, key: list[str], seq: str) -> DataFrame:
     """Insert or replace whole records; the largest ``seq`` per key wins."""
@@ -109,15 +114,33 @@ def cells_as_maps(cells: DataFrame, key: str = "key", field: str = "field", valu
 
 def counter_values(changes: DataFrame, key: str = "key", seq: str = "seq", op: str = "op",
                    amount: str = "amount") -> DataFrame:
-    """Last SET per key (0 if none) plus the INCRs after it; DELETEs ignored."""
-    rel = changes.where(F.col(op).isin("SET", "INCR"))
-    last_set = rel.where(F.col(op) == "SET").groupBy(F.col(key).alias("__k")).agg(
-        F.max(seq).alias("set_seq"), F.max_by(F.col(amount), F.col(seq)).alias("set_amount"))
-    j = rel.join(last_set, rel[key].eqNullSafe(last_set["__k"]), "left")
-    after = (F.col(op) == "INCR") & (F.col("set_seq").isNull() | (F.col(seq) > F.col("set_seq")))
-    return j.groupBy(key).agg(
-        (F.coalesce(F.first("set_amount", ignorenulls=True), F.lit(0)).cast("bigint")
-         + F.coalesce(F.sum(F.when(after, F.col(amount))), F.lit(0)).cast("bigint")).alias("value"))
+    """Last SET per key (0 if none) plus the INCRs after it; DELETEs ignored.
+
+    Changes are parted by ranges of key and ``seq``, so a busy key spreads over many
+    tasks. Each range gives one state per key: its value, and whether a SET in it
+    makes earlier ranges void. The few states of a key are then added up in order.
+    """
+    rank = (F.col(op) == "SET").alias("set")  # an INCR of the same seq comes first, as only later ones count
+    typed = changes.where(F.col(op).isin("SET", "INCR")).select(
+        F.col(key).cast("string").alias("key"), F.col(seq).alias("seq"), rank, F.coalesce(F.col(amount), F.lit(0)).cast("bigint").alias("amount"))
+    order = ("key", "seq", "set")
+    ranged = typed.repartitionByRange(shuffle_parts(changes.sparkSession), *order).sortWithinPartitions(*order)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId() << 33
+        for at, batch in enumerate(batches):
+            keys = batch["key"].ne(batch["key"].shift()) & ~(batch["key"].isna() & batch["key"].shift().isna())
+            run_of = keys.cumsum()
+            place = pd.Series(range(len(batch)), batch.index)
+            last = place.where(batch["set"]).groupby(run_of).transform("max").fillna(-1)
+            counted = batch["amount"].where(place >= last, 0)
+            yield pd.DataFrame({"key": batch["key"].groupby(run_of).head(1).to_numpy(), "at": part + at,
+                                "set": batch["set"].groupby(run_of).any().to_numpy(), "amount": counted.groupby(run_of).sum().to_numpy()})
+
+    states = ranged.mapInPandas(run, "key string, at bigint, set boolean, amount bigint")
+    in_order = F.array_sort(F.collect_list(F.struct("at", "set", "amount")))
+    value = F.aggregate(in_order, F.lit(0).cast("bigint"), lambda sum, one: F.when(one["set"], one["amount"]).otherwise(sum + one["amount"]))
+    return states.groupBy("key").agg(value.alias("value")).select(F.col("key").cast(changes.schema[key].dataType).alias(key), "value")
 
 
 def score_range(changes: DataFrame, lo, hi, key: str = "key", member: str = "field", seq: str = "seq",

@@ -30,7 +30,7 @@ def bulk_load(spark: SparkSession, path: str, schema: StructType, out: str, sep:
     parsed = parse_lines(spark.read.text(path), schema, sep)
     flagged = parsed.withColumn("ok", F.col("reason").isNull())
     flagged.write.partitionBy("ok").parquet(f"{out}/all")
-    stored = spark.read.parquet(f"{out}/all").withColumn("ok", F.col("ok").cast("boolean"))
+    stored = spark.read.schema(flagged.schema).parquet(f"{out}/all")  # no rows leave no file to take a schema from
     loaded = stored.where(F.col("ok")).select(*schema.fieldNames())
     rejected = stored.where(~F.col("ok")).select("line", "reason")
     return loaded, rejected
