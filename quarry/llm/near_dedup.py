@@ -9,8 +9,9 @@ Both steps together miss a pair at the threshold of 0.75 with a chance of about
 one in a hundred thousand.
 
 No group is expanded into all its pairs. Documents with equal sets are one node.
-In each band, every document is first compared with three leading ones; only where
-a band still spans several components are the remaining documents compared.
+Each document is first compared with one other, the leading one that it shares most
+bands with. Where a band still spans several components, its documents are compared
+with three leading ones, and only then with each other.
 """
 
 from __future__ import annotations
@@ -128,7 +129,28 @@ def _by_sets(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return _pick(pairs, _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), width), "found", test)
 
 
-def _rest_of_bands(members: DataFrame, links: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """Each document with the lowest one of most of its bands."""
+    return (members.where("id <> low").groupBy("id", "low").agg(F.count("*").alias("n")).groupBy("id")
+            .agg(F.max_by("low", F.struct("n", "low")).alias("a")).select("a", F.col("id").alias("b")))
+
+
+def _placed(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``band``, ``id`` and the ``root`` of its component so far."""
+    return members.join(roots, "id", "left").select("band", "id", F.coalesce("component", "id").alias("root"))
+
+
+def _pairs_apart(placed: DataFrame) -> DataFrame:
+    """Documents with up to three leading ones of a band that are in other components."""
+    one = F.struct("id", "root")
+    leads = (placed.groupBy("band").agg(F.min("root").alias("first"), F.max("root").alias("last"), F.min(one).alias("low"), F.max(one).alias("high"),
+                                        F.min_by(one, F.xxhash64("id", "band")).alias("any"))
+             .where("first < last").select("band", F.array("low", "high", "any").alias("leads")))
+    return (placed.join(leads, "band").select("id", "root", F.explode("leads").alias("lead")).where("root <> lead.root")
+            .select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct())
+
+
+def _rest_of_bands(placed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Links across components in bands that still span several.
 
     A band's documents are dealt into blocks, and each task compares two blocks,
@@ -136,7 +158,6 @@ def _rest_of_bands(members: DataFrame, links: DataFrame, docs: DataFrame, width:
     and only links leave the task. A pair that shares several bands is tried in
     the first of them.
     """
-    placed = members.join(components(links), "id", "left").select("band", "id", F.coalesce("component", "id").alias("root"))
     spans = (placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
              .where("low < high and size > 3").select("band", F.ceil(F.col("size") / _BLOCK).cast("int").alias("blocks")))
     open_bands = placed.join(spans, "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")).checkpoint()
@@ -190,17 +211,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pd.DataFrame({"band": keys.ravel().view(np.int64), "id": np.repeat(batch["id"].to_numpy(), count)})
 
     banded = known.select("id", "registers").mapInPandas(bands, "band bigint, id bigint")
-    shared = (banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min_by("id", F.xxhash64("id", "band")).alias("any"))
-              .where("low < high").select("band", F.array_distinct(F.array("low", "high", "any")).alias("leads")))
+    shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("high")
     banded.join(shared, "band").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    pairs = (members.select("id", F.explode("leads").alias("lead")).where("id <> lead")
-             .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct())
-    _by_sets(_by_registers(pairs, known, threshold).checkpoint(), docs, width, percent).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
-    _rest_of_bands(members, links, docs, width, percent).write.parquet(f"{folder}/more_links")
-    roots = components(links.union(spark.read.parquet(f"{folder}/more_links")))
+    def confirm(pairs: DataFrame, name: str) -> DataFrame:
+        _by_sets(_by_registers(pairs, known, threshold).checkpoint(), docs, width, percent).write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # What is known of the components stands in for the links that led to it.
+    roots = components(confirm(_first_pairs(members), "first_links"))
+    roots = components(roots.toDF("a", "b").union(confirm(_pairs_apart(_placed(members, roots)), "links")))
+    _rest_of_bands(_placed(members, roots), docs, width, percent).write.parquet(f"{folder}/more_links")
+    more = spark.read.parquet(f"{folder}/more_links")
+    if not more.isEmpty():
+        roots = components(roots.toDF("a", "b").union(more))
     member = every.join(same, ["n", "d1", "d2"], "left").select("id", "n", F.coalesce("first", "id").alias("node"))
     return (member.join(roots.withColumnRenamed("id", "node"), "node", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("component_id"))
