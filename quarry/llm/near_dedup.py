@@ -83,7 +83,9 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
             out.insert(0, "id", batch["id"].array)
             yield out
 
-    return docs.select("id", "text").mapInPandas(run, "id bigint, n bigint, d1 bigint, d2 bigint, registers binary")
+    # Ids travel as text, because pandas would round large ones next to a null.
+    return (docs.select(F.col("id").cast("string").alias("id"), "text").mapInPandas(run, "id string, n bigint, d1 bigint, d2 bigint, registers binary")
+            .withColumn("id", F.col("id").cast("bigint")))
 
 
 def _pick(pairs: DataFrame, facts: DataFrame, value: str, test) -> DataFrame:

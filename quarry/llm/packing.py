@@ -173,14 +173,13 @@ def pack_documents(docs: DataFrame, definition: str, size: int = 1024, end_id: i
 
         names = [id_col, *(c.split()[0] for c in _COLUMNS.split(", "))]
         for batch in batches:
-            keys = batch["id"].astype(object).where(batch["id"].notna(), None)
-            yield pd.DataFrame([r for key, text in zip(keys, batch["text"])
+            yield pd.DataFrame([r for key, text in zip(batch["id"], batch["text"])
                                 for r in rows(packer.add(key, encode(text or "") + end))], columns=names)
         yield pd.DataFrame(list(rows(packer.close())), columns=names)
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        run, f"`{id_col}` {kind}, {_COLUMNS}")
+    # Ids travel as text, because pandas would round large ones next to a null.
+    packed = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).mapInPandas(run, f"`{id_col}` string, {_COLUMNS}")
+    return packed.withColumn(id_col, F.col(id_col).cast(docs.schema[id_col].dataType))
 
 
 def tokenizer_definition(tokenizer_dir: str | None = None) -> str:

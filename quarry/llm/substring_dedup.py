@@ -109,13 +109,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     kept = [words[k] for k in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
                 rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             out = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
-            out.insert(0, id_col, batch["id"].astype("Int64"))
+            out.insert(0, id_col, batch["id"])
             yield out
 
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     spans = repeated_ranges(docs, window).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return docs.join(spans.hint("shuffle_hash"), "id", "left").mapInPandas(
-        run, f"`{id_col}` bigint, n_words bigint, n_removed bigint, kept string")
+    # Ids travel as text, because pandas would round large ones next to a null.
+    placed = docs.join(spans.hint("shuffle_hash"), "id", "left").withColumn("id", F.col("id").cast("string"))
+    return placed.mapInPandas(run, f"`{id_col}` string, n_words bigint, n_removed bigint, kept string").withColumn(
+        id_col, F.col(id_col).cast("bigint"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

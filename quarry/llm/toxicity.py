@@ -137,9 +137,10 @@ def score_documents(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id
             out.insert(0, id_col, batch["id"].array)
             yield out
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        run, f"`{id_col}` {kind}, score double, worst bigint")
+    # Ids travel as text, because pandas would round large ones next to a null.
+    scored = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).mapInPandas(
+        run, f"`{id_col}` string, score double, worst bigint")
+    return scored.withColumn(id_col, F.col(id_col).cast(docs.schema[id_col].dataType))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_docs: int = 5_000) -> SentenceModel:

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm.byte_encoding import encode_documents, pieces, tokenizer_definition
 from quarry.llm.importance_sampling import kth_key, resample
+from quarry.llm.packing import ByteEncoder
 from quarry.llm.token_alignment import align_documents
 
 # Made-up text: white space, marks and special tokens of all kinds in random order.
@@ -51,6 +52,12 @@ def test_bytes_match_the_library(table, texts, definition):
     assert encode_documents(table.limit(0), definition).count() == 0
 
 
+def test_white_space_of_any_length(definition):
+    text = "a" + "\n" * 1_000_000 + "b<|endoftext|>"
+    want = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ByteEncoder(definition)(text), np.uint32).tolist() == want
+
+
 def test_alignment_matches_all_overlaps(table, texts, definition):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
