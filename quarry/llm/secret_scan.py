@@ -76,7 +76,8 @@ def scan_new(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, firs
                                F.col("d.id").eqNullSafe(F.col("o.first")) & (F.col("d.blob") == F.col("o.blob")))
     found = F.concat(*(F.when(F.array_contains("o.todo", r.key), r.spans(F.col("d.text"), i)).otherwise(F.array().cast(_FOUND))
                        for i, r in enumerate(rules)))
-    new.select("o.blob", F.col("o.todo").alias("rules"), F.array_sort(found).alias("found")).write.mode("append").parquet(ledger)
+    named = F.transform(found, lambda s: F.struct(s["start"], F.element_at(keys, s["rule"] + 1).alias("key"), s["end"]))
+    new.select("o.blob", F.col("o.todo").alias("rules"), named.alias("found")).write.mode("append").parquet(ledger)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ledger: str | None = None,
@@ -93,8 +94,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     first_run = ledger is None
     ledger = ledger or run_dir(spark, "secret_ledger")
     scan_new(docs, ledger, rules, first_run)
-    kinds = F.array(*(F.lit(r.key) for r in rules))
-    hits = (spark.read.parquet(ledger).where((F.size("found") > 0) & F.arrays_overlap("rules", kinds))
+    keys = F.array(*(F.lit(r.key) for r in rules))
+    # Findings of rule versions that are no longer in use stay in the ledger and are left out here.
+    current = F.transform(F.filter("found", lambda s: F.array_contains(keys, s["key"])),
+                          lambda s: F.struct(s["start"], (F.array_position(keys, s["key"]) - 1).cast("int").alias("rule"), s["end"]))
+    hits = (spark.read.parquet(ledger).select("blob", current.alias("found")).where(F.size("found") > 0)
             .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found")))
     return docs.select("id", "blob").join(hits, "blob", "left").select(
         F.col("id").alias(id_col), F.coalesce("found", F.array().cast(_FOUND)).alias("found"))
