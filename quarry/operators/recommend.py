@@ -138,6 +138,28 @@ def recommend(current: DataFrame, similarity: DataFrame, n: int = 10, user: str
     return ranked.select(F.col("u").alias(user), F.col("i").alias(item), "score", F.col("rank").cast("int"))
 
 
+def newest_rating(current: DataFrame, user: str = "user_id", item: str = "movie_id", time: str = "rated_at") -> DataFrame:
+    """Each user's newest row, ties by the largest item."""
+    last = F.max(F.struct(time, item, *[c for c in current.columns if c not in (user, item, time)])).alias("r")
+    return current.groupBy(user).agg(last).select(user, "r.*").select(*current.columns)
+
+
+def predict(asked: DataFrame, known: DataFrame, similarity: DataFrame, user: str = "user_id", item: str = "movie_id",
+            rating: str = "rating") -> DataFrame:
+    """Add to the (user, item) rows of ``asked`` the score that :func:`recommend` gives
+    them: ``predicted``, NULL with fewer than two neighbours or a zero denominator.
+
+    Only the pairs of an asked item and an item known of that user are looked up,
+    so the work follows the known ratings. ``asked`` has each user and item once."""
+    pairs = asked.select(user, F.col(item).alias("i")).join(known.select(user, F.col(item).alias("j"), F.col(rating).alias("r")), user)
+    near = pairs.select(user, "i", "r", F.least("i", "j").alias("item_a"), F.greatest("i", "j").alias("item_b")).join(
+        similarity.where(F.col("similarity").isNotNull()), ["item_a", "item_b"])
+    weight = F.sum(F.abs("similarity"))
+    scores = near.groupBy(user, F.col("i").alias(item)).agg(
+        F.when((F.count("*") >= 2) & (weight != 0), F.try_divide(F.sum(F.col("similarity") * F.col("r")), weight)).alias("predicted"))
+    return asked.join(scores, [user, item], "left")
+
+
 def score_text(score: Column) -> Column:
     """Score rounded half up to three decimals, written with exactly three."""
     return F.format_string("%.3f", F.round(score, 3))

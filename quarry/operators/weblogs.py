@@ -128,23 +128,40 @@ def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def visits(requests: DataFrame, visitor: list[str], seconds: str, gap: int = 1800) -> DataFrame:
+def visits(requests: DataFrame, visitor: list[str], seconds: str, gap: int = 1800,
+           entry: list[str] | None = None) -> DataFrame:
     """Each visitor's requests grouped into visits: a request more than ``gap``
-    seconds after the previous one starts a new visit.
+    seconds after the previous one starts a new visit. With ``entry``, these
+    columns of a visit's first request are added as one struct; of several
+    requests in that second, the smallest struct counts.
 
     Requests are counted per visitor and second, joined into visits within each
     day, and the days' visits are joined at their edges. A visitor with a large
     share of all requests is thus spread over its days, and what meets in one
     task is at most one row per gap of silence."""
-    parts = requests.groupBy(*visitor, F.col(seconds).alias("started")).agg(F.count("*").alias("requests")).select(
-        *visitor, F.floor(F.col("started") / 86400).alias("day"), "started", F.col("started").alias("ended"), "requests")
+    first = [F.min(F.struct(*entry)).alias("entry")] if entry else []
+    kept = ["requests", "entry"] if entry else ["requests"]
+    parts = requests.groupBy(*visitor, F.col(seconds).alias("started")).agg(F.count("*").alias("requests"), *first).select(
+        *visitor, F.floor(F.col("started") / 86400).alias("day"), "started", F.col("started").alias("ended"), *kept)
     return _join_near(_join_near(parts, [*visitor, "day"], gap), visitor, gap).select(
-        *visitor, "started", "ended", "requests")
+        *visitor, "started", "ended", *kept)
 
 
 def _join_near(parts: DataFrame, key: list[str], gap: int) -> DataFrame:
     """Join a key's spans of time that are at most ``gap`` seconds apart."""
     order = Window.partitionBy(*key).orderBy("started")
     opens = parts.withColumn("opens", F.col("started") - F.lag("ended").over(order) > gap)
+    first = [F.min_by("entry", "started").alias("entry")] if "entry" in parts.columns else []
     return opens.withColumn("visit", F.count_if("opens").over(order)).groupBy(*key, "visit").agg(
-        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("requests").alias("requests"))
+        F.min("started").alias("started"), F.max("ended").alias("ended"), F.sum("requests").alias("requests"), *first)
+
+
+def visit_sources(visits: DataFrame) -> DataFrame:
+    """Visits, visits of a single request (``bounces``) and requests per referring
+    host and landing page. ``visits`` has an ``entry`` with ``request`` and
+    ``referrer``. The host is '' without a full referrer address, the page is cut
+    before its query."""
+    page = F.split_part(F.split_part("entry.request", F.lit(" "), F.lit(2)), F.lit("?"), F.lit(1))
+    host = F.lower(F.regexp_extract(F.col("entry.referrer"), "://([^/:?#]*)", 1))
+    return visits.groupBy(host.alias("source"), page.alias("landing")).agg(
+        F.count("*").alias("visits"), F.count_if(F.col("requests") == 1).alias("bounces"), F.sum("requests").alias("requests"))

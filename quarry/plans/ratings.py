@@ -61,6 +61,21 @@ def recommend_items(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     return rec.recommend(cur, similarities(spark, cur), n)
 
 
+def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's newest rating, predicted from all other ratings. The mean absolute
+    error and the share of ratings with a prediction are stored beside the result."""
+    current = current_ratings(spark, data_dir)
+    out = run_dir(spark, "recommender_backtest")
+    rec.newest_rating(current).write.parquet(f"{out}/hidden")
+    hidden = spark.read.parquet(f"{out}/hidden")
+    known = current.join(hidden, ["user_id", "movie_id"], "left_anti")
+    rec.predict(hidden, known, similarities(spark, known)).select("user_id", "movie_id", "rating", "predicted").write.parquet(f"{out}/tested")
+    tested = spark.read.parquet(f"{out}/tested")
+    tested.agg(F.avg(F.abs(F.col("predicted") - F.col("rating"))).alias("mean_absolute_error"),
+               F.try_divide(F.count("predicted"), F.count("*")).alias("predicted_share")).write.parquet(f"{out}/report")
+    return tested
+
+
 def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user '[movie:score,...]' lines written as tab-separated text, plus
     the reverse lookup of users per movie."""
@@ -170,6 +185,21 @@ r AS (SELECT u, i, score, row_number() OVER (PARTITION BY u ORDER BY round(score
 SELECT u AS user_id, i AS movie_id, score, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
 """
 
+RECOMMENDER_BACKTEST_SQL = f"""
+WITH a AS ({CURRENT_RATINGS_SQL}),
+p AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, movie_id DESC) AS place FROM a),
+h AS (SELECT * FROM p WHERE place = 1), c AS (SELECT * FROM p WHERE place > 1),
+n AS (SELECT movie_id, sqrt(sum(CAST(rating AS DOUBLE) * rating)) AS norm FROM c GROUP BY 1),
+d AS (SELECT x.movie_id AS i, y.movie_id AS j, sum(CAST(x.rating AS DOUBLE) * y.rating) AS dot
+      FROM c x JOIN c y ON x.user_id = y.user_id AND x.movie_id <> y.movie_id GROUP BY 1, 2),
+s AS (SELECT i, j, dot / (ni.norm * nj.norm) AS sim FROM d JOIN n ni ON ni.movie_id = i JOIN n nj ON nj.movie_id = j
+      WHERE ni.norm <> 0 AND nj.norm <> 0),
+t AS (SELECT h.user_id, sum(sim * c.rating) AS num, sum(abs(sim)) AS den, count(*) AS k
+      FROM h JOIN c ON c.user_id = h.user_id JOIN s ON s.i = h.movie_id AND s.j = c.movie_id GROUP BY 1)
+SELECT h.user_id, h.movie_id, h.rating, CASE WHEN k >= 2 AND den <> 0 THEN num / den END AS predicted
+FROM h LEFT JOIN t ON t.user_id = h.user_id
+"""
+
 RECOMMENDATION_LISTS_SQL = f"""
 SELECT user_id, '[' || string_agg(movie_id || ':' || printf('%.3f', round(score, 3)), ',' ORDER BY rank) || ']' AS list
 FROM ({RECOMMEND_ITEMS_SQL}) x GROUP BY user_id

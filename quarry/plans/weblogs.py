@@ -48,9 +48,18 @@ def parse_report(parsed: DataFrame) -> DataFrame:
 
 def visit_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
     """Visits of each client and agent, parted by more than ``gap`` seconds of silence."""
-    timed = parsed_log(spark, data_dir).where("matched").select(
-        F.col("remote_addr").alias("client"), "agent", logged_seconds(F.col("time")).alias("seconds"))
-    return ops.visits(timed.where(F.col("seconds").isNotNull()), ["client", "agent"], "seconds", gap)
+    return ops.visits(_timed_requests(spark, data_dir), ["client", "agent"], "seconds", gap)
+
+
+def _timed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    timed = parsed_log(spark, data_dir).where("matched").withColumnRenamed("remote_addr", "client")
+    return timed.withColumn("seconds", logged_seconds(F.col("time"))).where(F.col("seconds").isNotNull())
+
+
+def visit_sources(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
+    """Which sites send visitors to which landing pages, and how many leave after one request."""
+    first = ["file_name", "line_no", "request", "referrer"]
+    return ops.visit_sources(ops.visits(_timed_requests(spark, data_dir), ["client", "agent"], "seconds", gap, first))
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,13 +195,24 @@ WITH p AS ({PARSED_LOG_SQL}),
 t AS (SELECT *, CAST(epoch(try_strptime(time, '%d/%b/%Y:%H:%M:%S %z')) AS BIGINT) AS s FROM p WHERE matched)
 """
 
-VISIT_SESSIONS_SQL = _TIMED_SQL + """,
+_VISITS_SQL = _TIMED_SQL + """,
 o AS (SELECT *, s - lag(s) OVER (PARTITION BY remote_addr, agent ORDER BY s) > 1800 AS opens FROM t WHERE s IS NOT NULL),
 v AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY remote_addr, agent ORDER BY s) AS visit FROM o)
+"""
+
+VISIT_SESSIONS_SQL = _VISITS_SQL + """
 SELECT remote_addr AS client, agent, min(s) AS started, max(s) AS ended, count(*) AS requests
 FROM v GROUP BY remote_addr, agent, visit
 """
 
+VISIT_SOURCES_SQL = _VISITS_SQL + """,
+f AS (SELECT *, row_number() OVER (PARTITION BY remote_addr, agent, visit ORDER BY s, file_name, line_no) AS place,
+        count(*) OVER (PARTITION BY remote_addr, agent, visit) AS requests FROM v)
+SELECT lower(regexp_extract(referrer, '://([^/:?#]*)', 1)) AS source, split_part(split_part(request, ' ', 2), '?', 1) AS landing,
+  count(*) AS visits, count(*) FILTER (requests = 1) AS bounces, CAST(sum(requests) AS BIGINT) AS requests
+FROM f WHERE place = 1 GROUP BY 1, 2
+"""
+
 STREAM_HOURLY_TRAFFIC_SQL = _TIMED_SQL + """
 SELECT s // 3600 * 3600 AS hour_start, count(*) AS requests, count(*) FILTER (status BETWEEN 500 AND 599) AS server_errors
 FROM t WHERE s IS NOT NULL GROUP BY 1

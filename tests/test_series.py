@@ -6,6 +6,9 @@ from tests.oracle import assert_same
 CASES = [
     (series.pageview_top_pages, series.PAGEVIEW_TOP_PAGES_SQL),
     (series.weather_period_summary, series.WEATHER_PERIOD_SUMMARY_SQL),
+    (series.flight_delays, series.FLIGHT_DELAYS_SQL),
+    (weblogs.visit_sources, weblogs.VISIT_SOURCES_SQL),
+    (ratings.recommender_backtest, ratings.RECOMMENDER_BACKTEST_SQL),
     (ads.ad_daily_report, ads.AD_DAILY_REPORT_SQL),
     (text.compare_tokenizers, text.COMPARE_TOKENIZERS_SQL),
     (weblogs.visit_sessions, weblogs.VISIT_SESSIONS_SQL),
