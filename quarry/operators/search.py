@@ -96,13 +96,16 @@ def document_vectors(docs: DataFrame, stop_words: list[str], max_features: int =
 
 
 def search_weights(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(doc_id, term, nw): tf * ln(1 + N / df) divided by the document's
-    weight-vector length over all its terms."""
-    tf = term_counts(docs, search_terms(F.col(text)))
+    """(doc_id, term, positions, nw): the term's places among the document's tokens,
+    from 0, and tf * ln(1 + N / df) divided by the document's weight-vector length
+    over all its terms."""
+    placed = docs.repartition("doc_id").select("doc_id", F.posexplode(search_terms(F.col(text))).alias("place", "term"))
+    tf = placed.groupBy("doc_id", "term").agg(F.array_sort(F.collect_list("place")).alias("positions")).withColumn(
+        "tf", F.size("positions"))
     df = tf.groupBy("term").agg(F.count("*").alias("df"))
     w = tf.join(broadcast_if_small(df), "term").withColumn("w", F.col("tf") * F.ln(1 + F.lit(float(docs.count())) / F.col("df")))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
-    return w.select("doc_id", "term", (F.col("w") / norm).alias("nw"))
+    return w.select("doc_id", "term", "positions", (F.col("w") / norm).alias("nw"))
 
 
 def query_terms(spark, query: str) -> DataFrame:

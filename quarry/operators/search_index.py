@@ -1,7 +1,7 @@
 """A stored inverted index for ranked text search.
 
-The index holds one row per document and term with the term's share of the
-document's length, so a score is a sum of a few stored numbers. Rows are sorted by
+The index holds one row per document and term with the term's positions and its
+share of the document's length, so a score is a sum of a few stored numbers. Rows are sorted by
 term over many files: Parquet's own statistics let a search skip all row groups that
 have none of its terms, and a term that most documents have spans several files.
 """
@@ -33,7 +33,7 @@ def stored_index(docs: DataFrame, text: str = "text") -> DataFrame:
     file = F.col("_metadata")
     state = docs.select(file["file_path"].alias("path"), file["file_size"].alias("size"), file["file_modification_time"].alias("time")).distinct()
     state = state.agg(F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("path", "size", "time")))), 256)).first()[0]
-    entry = f"{scratch_root(spark)}/search-index/{text}-{state}"
+    entry = f"{scratch_root(spark)}/search-index/{text}-positions-{state}"
     try:
         folder = spark.read.schema("folder string").parquet(entry).agg(F.min("folder")).first()[0]
     except AnalysisException:

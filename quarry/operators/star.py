@@ -68,6 +68,45 @@ def top_counts(df: DataFrame, key: str, k: int, name: str = "n") -> DataFrame:
     return df.groupBy(key).agg(F.count("*").alias(name)).orderBy(F.col(name).desc(), F.col(key)).limit(k)
 
 
+def _line_rules(lineorder: DataFrame, dates: DataFrame, parts: DataFrame, suppliers: DataFrame,
+                customers: DataFrame) -> tuple[DataFrame, list]:
+    """Order lines joined with the dimensions' keys, and (rule, broken) conditions over them."""
+    lo = lineorder
+    fks = [
+        ("fk_customer", "lo_custkey", customers, "c_custkey"),
+        ("fk_part", "lo_partkey", parts, "p_partkey"),
+        ("fk_supplier", "lo_suppkey", suppliers, "s_suppkey"),
+        ("fk_orderdate", "lo_orderdate", dates, "d_datekey"),
+        ("fk_commitdate", "lo_commitdate", dates, "d_datekey"),
+    ]
+    extra = []
+    for rule, fk, dim, pk in fks:
+        keys = broadcast_if_small(dim.select(F.col(pk).alias(f"__{rule}")).distinct())
+        lo = lo.join(keys, F.col(fk) == F.col(f"__{rule}"), "left")
+        extra.append((rule, F.col(f"__{rule}").isNull()))
+    extra.append(("discount_range", F.coalesce(~F.col("lo_discount").between(0, 10), F.lit(True))))
+    return lo, extra
+
+
+def broken_line_rules(lines: DataFrame, dates: DataFrame, parts: DataFrame, suppliers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``broken``: the foreign-key and discount rules that an order line breaks."""
+    joined, rules = _line_rules(lines, dates, parts, suppliers, customers)
+    broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull())
+    return joined.select(*lines.columns, broken.alias("broken"))
+
+
+def merge_rows(table: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """``table`` with the rows of ``batch`` replacing those of the same key or added to
+    them; ``change`` says which. Both have the same columns. Of several batch rows with
+    one key the largest counts, column by column, so the result doesn't depend on their order."""
+    rest = [c for c in table.columns if c not in key]
+    new = batch.groupBy(*key).agg(F.max(F.struct(*rest)).alias("new"))
+    both = table.select(*key, F.struct(*rest).alias("old")).join(new, key, "full")
+    change = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "added").otherwise("replaced")
+    return both.select(*key, change.alias("change"), F.coalesce("new", "old").alias("row")).select(
+        *key, "row.*", "change").select(*table.columns, "change")
+
+
 def constraint_violations(lineorder: DataFrame, dates: DataFrame, parts: DataFrame,
                           suppliers: DataFrame, customers: DataFrame) -> DataFrame:
     """Offending rows of primary-key, not-null, foreign-key and discount rules,
@@ -97,20 +136,7 @@ def constraint_violations(lineorder: DataFrame, dates: DataFrame, parts: DataFra
             row.alias("row"),
         )
 
-    lo = lineorder
-    fks = [
-        ("fk_customer", "lo_custkey", customers, "c_custkey"),
-        ("fk_part", "lo_partkey", parts, "p_partkey"),
-        ("fk_supplier", "lo_suppkey", suppliers, "s_suppkey"),
-        ("fk_orderdate", "lo_orderdate", dates, "d_datekey"),
-        ("fk_commitdate", "lo_commitdate", dates, "d_datekey"),
-    ]
-    extra = []
-    for rule, fk, dim, pk in fks:
-        keys = broadcast_if_small(dim.select(F.col(pk).alias(f"__{rule}")).distinct())
-        lo = lo.join(keys, F.col(fk) == F.col(f"__{rule}"), "left")
-        extra.append((rule, F.col(f"__{rule}").isNull()))
-    extra.append(("discount_range", F.coalesce(~F.col("lo_discount").between(0, 10), F.lit(True))))
+    lo, extra = _line_rules(lineorder, dates, parts, suppliers, customers)
     res = checked(lo, "lineorder", ["lo_orderkey", "lo_linenumber"], extra, lineorder.columns)
     for name, df, pk in [("ssb_dates", dates, "d_datekey"), ("ssb_parts", parts, "p_partkey"),
                          ("ssb_suppliers", suppliers, "s_suppkey"), ("ssb_customers", customers, "c_custkey")]:

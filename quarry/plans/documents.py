@@ -59,6 +59,11 @@ def search_match(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY,
     return search_index.rank_documents(search_index.stored_index(_docs(spark, data_dir)), query, k)
 
 
+def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored index that searches read: each term's documents, positions and weights."""
+    return search_index.stored_index(_docs(spark, data_dir)).select("term", "doc_id", "positions", F.col("nw").alias("weight"))
+
+
 def search_filtered(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
     """As :func:`search_match`, among documents of more than 1,000 characters."""
     docs = _docs(spark, data_dir)
@@ -101,6 +106,15 @@ w AS (SELECT doc_id, tf.term, tf * ln(1 + CAST(n AS DOUBLE) / df) AS w FROM tf J
 SELECT doc_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS nw FROM w
 """
 
+SEARCH_INDEX_SQL = """
+WITH t AS (SELECT doc_id, list_filter(string_split_regex(lower(text), '[^\\p{L}\\p{Nd}]+'), lambda x: x <> '') AS toks FROM documents),
+p AS (SELECT doc_id, unnest(toks) AS term, generate_subscripts(toks, 1) - 1 AS place FROM t),
+tf AS (SELECT doc_id, term, CAST(list(place ORDER BY place) AS INTEGER[]) AS positions FROM p GROUP BY 1, 2),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY 1),
+w AS (SELECT tf.*, len(positions) * ln(1 + (SELECT CAST(count(*) AS DOUBLE) FROM documents) / df) AS w FROM tf JOIN df USING (term))
+SELECT term, doc_id, positions, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS weight FROM w
+"""
+
 SEARCH_MATCH_SQL = f"""
 SELECT doc_id, sum(nw) AS score FROM ({_SEARCH_WEIGHTS_SQL}) x WHERE term IN ('the', 'river')
 GROUP BY doc_id ORDER BY score DESC, doc_id LIMIT 10

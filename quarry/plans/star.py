@@ -65,6 +65,26 @@ def check_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.constraint_counts(spark.read.schema(bad.schema).parquet(out))
 
 
+def merge_order_lines(fact: DataFrame, batch: DataFrame, dates: DataFrame, parts: DataFrame, suppliers: DataFrame,
+                      customers: DataFrame) -> DataFrame:
+    """Merge new and corrected order lines into the fact table.
+
+    Lines that break a rule are stored apart with the rules' names and change nothing.
+    The merged table, these lines and the numbers of lines replaced, added and rejected
+    are written to a new folder; the merged table is returned."""
+    spark = fact.sparkSession
+    out = run_dir(spark, "merged_order_lines")
+    star.broken_line_rules(batch.distinct(), dates, parts, suppliers, customers).write.parquet(f"{out}/batch")
+    checked = spark.read.parquet(f"{out}/batch")
+    rejected = checked.where(F.size("broken") > 0)
+    rejected.write.parquet(f"{out}/rejected")
+    star.merge_rows(fact, checked.where(F.size("broken") == 0).drop("broken"), ["lo_orderkey", "lo_linenumber"]).write.parquet(f"{out}/lineorder")
+    merged = spark.read.parquet(f"{out}/lineorder")
+    merged.groupBy("change").agg(F.count("*").alias("lines")).where("change <> 'kept'").union(
+        rejected.select(F.lit("rejected"), F.count("*"))).write.parquet(f"{out}/report")
+    return merged
+
+
 STAR_DISCOUNT_REVENUE_SQL = """
 SELECT CAST(sum(lo_extendedprice * lo_discount) AS BIGINT) AS revenue
 FROM lineorder JOIN ssb_dates ON lo_orderdate = d_datekey

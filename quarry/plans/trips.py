@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ml import clean_outliers, map_rows
+from quarry.operators.ml import clean_outliers, map_rows, tune_elastic_net
 from quarry.session import read_table, run_dir
 from quarry.sources.tables import query_parquet
 
@@ -41,6 +41,28 @@ def taxi_training_rows(spark: SparkSession, data_dir: str,
     return map_rows(clean, to_rows, "trip_id bigint, label double, features array<double>")
 
 
+TIP_SETTINGS = {"regParam": [0.01, 0.1], "maxIter": [5, 10], "tol": [1e-4, 1e-5], "elasticNetParam": [0.25, 0.75]}
+
+
+def taxi_tip_model(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Tips predicted by a linear model that is tuned and fitted on three quarters of the trips.
+
+    A trip's part follows from its id and ``seed``, so copies of a trip stay together and
+    a repeated run splits alike. The chosen settings and the error on held-out trips are
+    stored beside the predictions."""
+    out = run_dir(spark, "taxi_tip_model")
+    draw = lambda salt, parts: F.pmod(F.xxhash64("trip_id", F.lit(salt)), F.lit(parts)).cast("int")
+    taxi_training_rows(spark, data_dir).select(
+        "*", F.when(draw(seed, 100) < 75, "train").otherwise("test").alias("part"), draw(seed + 1, 3).alias("fold")).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    weights, intercept, settings = tune_elastic_net(rows.where("part = 'train'"), TIP_SETTINGS)
+    predicted = sum((F.col("features")[i] * w for i, w in enumerate(weights)), F.lit(intercept))
+    result = rows.select("trip_id", F.col("label").alias("tip"), "part", predicted.alias("predicted"))
+    error = F.sqrt(F.avg(F.when(F.col("part") == "test", F.pow(F.col("predicted") - F.col("tip"), 2))))
+    result.agg(*[F.lit(v).alias(k) for k, v in settings.items()], error.alias("test_rmse")).write.parquet(f"{out}/report")
+    return result
+
+
 TAXI_TRAINING_ROWS_SQL = """
 SELECT trip_id, CAST(tip_amount AS DOUBLE) AS label, [CAST(pickup_hour AS DOUBLE), CAST(weekday AS DOUBLE),
   CAST(passenger_count AS DOUBLE), CAST(trip_time_in_secs AS DOUBLE), trip_distance, fare_amount] AS features

@@ -12,6 +12,7 @@ from quarry.plans import embeddings as E
 from tests.oracle import assert_same
 
 CASES = [
+    (D.build_search_index, D.SEARCH_INDEX_SQL),
     (D.cluster_agreement, D.CLUSTER_AGREEMENT_SQL),
     (D.search_match, D.SEARCH_MATCH_SQL),
     (D.search_filtered, D.SEARCH_FILTERED_SQL),
