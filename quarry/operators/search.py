@@ -61,8 +61,8 @@ def hashed_features(docs: DataFrame, n_features: int = 1 << 18, use_idf: bool =
                     stop_words: list[str] | None = None, text: str = "text") -> DataFrame:
     """Hashed term counts per document (long form: doc_id, index, weight),
     optionally IDF-weighted (ln((N + 1) / (df + 1))), scaled to unit length.
-    The bucket is Murmur3 (seed 42) of the term's UTF-8 bytes modulo
-    n_features, the hashing Spark ML's HashingTF uses."""
+    The bucket is Spark SQL's ``hash`` of the term modulo n_features. Spark ML's
+    HashingTF puts most terms into other buckets, so don't mix the two."""
     toks = F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD_RUN_PATTERN), 0)
     if stop_words:
         stops = F.array(*[F.lit(w) for w in stop_words])

@@ -68,6 +68,30 @@ def test_tfidf_unit_length(spark, sf001):
     assert len(norms) > 0 and (abs(norms.n - 1) < 1e-9).all()
 
 
+def test_hashed_features_match_brute_force(spark):
+    texts = {1: "River river bank", 2: "bank of the east", 3: "", 4: None, 5: "East a river, east!"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = {(r.doc_id, r["index"]): r.weight for r in search.hashed_features(docs, 5, stop_words=["of", "the"]).collect()}
+
+    words = {i: [w for w in re.findall(r"\w{2,}", (t or "").lower()) if w not in ("of", "the")] for i, t in texts.items()}
+    known = spark.createDataFrame([(w,) for w in sorted({w for ws in words.values() for w in ws})], "w string")
+    bucket = {r.w: r.b for r in known.select("w", F.pmod(F.hash("w"), F.lit(5)).alias("b")).collect()}
+    counts = {i: Counter(bucket[w] for w in ws) for i, ws in words.items()}
+    weight = {b: math.log((len(texts) + 1) / (sum(b in c for c in counts.values()) + 1)) for b in bucket.values()}
+    want = {(i, b): n * weight[b] / math.hypot(*(m * weight[x] for x, m in c.items())) for i, c in counts.items() for b, n in c.items()}
+    assert got == pytest.approx(want)
+
+
+def test_top_terms_are_the_heaviest_means(spark):
+    from quarry.operators.clustering import top_terms
+
+    weights = spark.createDataFrame([(1, "a", 0.5), (2, "a", 0.25), (1, "b", 0.25), (2, "b", 0.5), (2, "c", 1.5), (4, "a", 1.0)],
+                                    "doc_id bigint, term string, weight double")
+    clusters = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1), (5, None)], "doc_id bigint, cluster int")
+    got = {(r.cluster, r["rank"]): (r.term, round(r.weight, 9)) for r in top_terms(weights, clusters, 2).collect()}
+    assert got == {(0, 1): ("c", 0.5), (0, 2): ("a", 0.25), (1, 1): ("a", 1.0)}
+
+
 def test_highlight_brute_force(spark, sf001):
     got = D.search_highlight(spark, sf001).toPandas()
     docs = spark.read.parquet(f"{sf001}/documents.parquet").toPandas()
