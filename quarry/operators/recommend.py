@@ -12,8 +12,10 @@ are combined map-side before their shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,66 +73,129 @@ def item_cosine(current: DataFrame, user: str = "user_id", item: str = "movie_id
     return j.select(F.col("a").alias("item_a"), F.col("b").alias("item_b"), sim.alias("similarity"))
 
 
-def _best_in_block(ratings: pd.DataFrame, sims: pd.DataFrame, n: int) -> pd.DataFrame:
-    """The n best candidates (``u``, ``i``, ``score``) per user among the block's items.
-
-    ``sims`` is kept as sparse rows by neighbour. A user touches each of them at
-    most once, so one user's step is never larger than the block."""
-    sims, ratings = sims.sort_values("j", kind="stable"), ratings.sort_values("u", kind="stable")
-    items, column = np.unique(sims["i"].to_numpy(), return_inverse=True)
-    neighbours, first = np.unique(sims["j"].to_numpy(), return_index=True)
-    first = np.append(first, len(sims))
-    weight = sims["similarity"].to_numpy()
-    rated, value = ratings["j"].to_numpy(), np.nan_to_num(ratings["r"].to_numpy())
-    row, own = (np.where(np.isin(rated, ids), np.searchsorted(ids, rated), -1) for ids in (neighbours, items))
-    users, start = np.unique(ratings["u"].to_numpy(), return_index=True)
-    found = [(users[:0], items[:0], np.zeros(0))]
-    for user, here in zip(users, map(slice, start, np.append(start[1:], len(ratings)))):
-        known = row[here] >= 0
-        begin, size = first[row[here][known]], first[row[here][known] + 1] - first[row[here][known]]
-        at = np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
-        target, w = column[at], weight[at]
-        count = np.bincount(target, minlength=len(items))
-        count[own[here][own[here] >= 0]] = 0
-        norm = np.bincount(target, np.abs(w), len(items))
-        open_items = np.flatnonzero((count >= 2) & (norm != 0))
-        score = (np.bincount(target, w * np.repeat(value[here][known], size), len(items))[open_items] / norm[open_items])
-        best = np.argsort(-np.round(score, 9), kind="stable")[:n]
-        found.append((np.full(len(best), user), items[open_items[best]], score[best]))
-    return pd.DataFrame(dict(zip(("u", "i", "score"), map(np.concatenate, zip(*found)))))
+class _Similarities:
+    """One block of candidate items' similarities, as sparse rows by neighbour."""
+
+    def __init__(self, items: np.ndarray, neighbours: np.ndarray, weight: np.ndarray):
+        """``neighbours`` is in ascending order."""
+        self.items, self.column = np.unique(items, return_inverse=True)
+        self.neighbours, first = np.unique(neighbours, return_index=True)
+        self.first, self.size, self.weight = first, np.diff(np.append(first, len(neighbours))), weight
+
+    def best(self, ratings: tuple[np.ndarray, ...], n: int) -> list[np.ndarray]:
+        """Users, items and scores of the n best candidates per user.
+
+        ``ratings`` has users in order, their rated items and ratings. A user touches
+        each similarity at most once, so one user's step is never larger than the block."""
+        by, rated, value = ratings
+        row, own = (np.where(ids[at] == rated, at, -1) for ids in (self.neighbours, self.items)
+                    for at in [np.minimum(np.searchsorted(ids, rated), len(ids) - 1)])
+        users, start = np.unique(by, return_index=True)
+        found = [(users[:0], self.items[:0], np.zeros(0))]
+        for user, here in zip(users, map(slice, start, np.append(start[1:], len(by)))):
+            known = row[here] >= 0
+            begin, size = self.first[row[here][known]], self.size[row[here][known]]
+            at = np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
+            target, w = self.column[at], self.weight[at]
+            count = np.bincount(target, minlength=len(self.items))
+            count[own[here][own[here] >= 0]] = 0
+            norm = np.bincount(target, np.abs(w), len(self.items))
+            open_items = np.flatnonzero((count >= 2) & (norm != 0))
+            score = (np.bincount(target, w * np.repeat(value[here][known], size), len(self.items))[open_items] / norm[open_items])
+            best = np.argsort(-np.round(score, 9), kind="stable")[:n]
+            found.append((np.full(len(best), user), self.items[open_items[best]], score[best]))
+        return [np.concatenate(c) for c in zip(*found)]
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """Runs of rows of one block and kind: (block, whether they are similarities, rows)."""
+    for batch in batches:
+        block, is_sim = batch["block"].to_numpy(), batch["u"].is_null().to_numpy(zero_copy_only=False)
+        edges = np.flatnonzero((np.diff(block) != 0) | (np.diff(is_sim.astype(int)) != 0)) + 1
+        for start, end in zip([0, *edges], [*edges, len(block)]):
+            if end > start:
+                yield int(block[start]), bool(is_sim[start]), batch.slice(start, end - start)
+
+
+def _best_by_block(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """The n best candidates (``u``, ``i``, ``score``) per block and user.
+
+    A block's similarities come first, by neighbour, then its ratings, by user. Only
+    the similarities of one block and the ratings of one batch are held at a time."""
+    def columns(rows: pa.RecordBatch, names: str) -> tuple[np.ndarray, ...]:
+        return tuple(rows[c].to_numpy(zero_copy_only=False) for c in names)
+
+    def joined(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        return tuple(np.concatenate(c) for c in zip(*parts))
+
+    def result(ratings: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        u, i, score = sims.best((*ratings[:2], np.nan_to_num(ratings[2])), n)
+        return pa.RecordBatch.from_arrays([pa.array(u, kinds[0]), pa.array(i, kinds[1]), pa.array(score, pa.float64())], ["u", "i", "score"])
+
+    current, parts, sims, open_user, kinds = None, [], None, [], None
+    for block, is_sim, rows in _pieces(batches):
+        kinds = rows.schema.field("u").type, rows.schema.field("i").type
+        if block != current:
+            if open_user and sims:
+                yield result(joined(open_user))
+            current, parts, sims, open_user = block, [], None, []
+        if is_sim:
+            parts.append(columns(rows, "ijv"))
+            continue
+        if parts:
+            sims, parts = _Similarities(*joined(parts)), []
+        if sims is None:  # no candidates in this block
+            continue
+        ratings = columns(rows, "ujv")
+        last = int(np.searchsorted(ratings[0], ratings[0][-1]))
+        if last or (open_user and open_user[0][0][0] != ratings[0][0]):
+            done = joined([*open_user, tuple(c[:last] for c in ratings)])
+            open_user = []
+            if len(done[0]):
+                yield result(done)
+        open_user.append(tuple(c[last:] for c in ratings))
+    if open_user and sims:
+        yield result(joined(open_user))
 
 
 def recommend(current: DataFrame, similarity: DataFrame, n: int = 10, user: str = "user_id",
-              item: str = "movie_id", rating: str = "rating", block_ratings: int = 2_000_000,
-              block_sims: int = 4_000_000) -> DataFrame:
+              item: str = "movie_id", rating: str = "rating", block_ratings: int = 20_000_000,
+              block_sims: int = 2_000_000) -> DataFrame:
     """Top n unrated items per user by sum(sim * rating) / sum(|sim|) over at
     least two rated neighbours with a non-zero denominator; ties by item.
 
-    A product of two sparse matrices in blocks: each task multiplies one block of
-    users by one block of candidate items and returns n rows a user, so there is
-    never a row per rating and neighbour. The number of blocks follows from the
+    A product of two sparse matrices in blocks: each task holds the similarities of
+    one block of candidate items, lets the ratings of a block of users pass by and
+    returns n rows a user. So there is never a row per rating and neighbour, and a
+    task's memory follows ``block_sims`` alone. The number of blocks follows from the
     rows of both sides. Rows without a user or an item are left out."""
     spark = current.sparkSession
     sims = similarity.where(F.col("similarity").isNotNull())
-    r = current.select(F.col(user).alias("u"), F.col(item).alias("j"), F.col(rating).cast("double").alias("r")).dropna(
+    r = current.select(F.col(user).alias("u"), F.col(item).alias("j"), F.col(rating).cast("double").alias("v")).dropna(
         subset=["u", "j"])
     user_blocks = -(-r.count() // block_ratings) or 1
     item_blocks = max(2 * spark.sparkContext.defaultParallelism, -(-2 * sims.count() // block_sims))
 
+    def block(users: Column, items: Column) -> Column:
+        return (users * item_blocks + items).cast("int").alias("block")
+
     def every(blocks: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    def block(key: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+    def one_of(key: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks))
 
-    both = sims.select(F.inline(F.array(
-        F.struct(F.col("item_a").alias("j"), F.col("item_b").alias("i"), "similarity"),
-        F.struct(F.col("item_b").alias("j"), F.col("item_a").alias("i"), "similarity"))))
-    left = r.withColumn("p", block("u", user_blocks)).withColumn("q", every(item_blocks))
-    right = both.withColumn("p", every(user_blocks)).withColumn("q", block("i", item_blocks))
     kinds = r.schema["u"].dataType.simpleString(), r.schema["j"].dataType.simpleString()
-    best = left.groupBy("p", "q").cogroup(right.groupBy("p", "q")).applyInPandas(
-        lambda a, b: _best_in_block(a, b, n), f"u {kinds[0]}, i {kinds[1]}, score double")
+    both = sims.select(F.inline(F.array(
+        F.struct(F.col("item_a").alias("j"), F.col("item_b").alias("i"), F.col("similarity").alias("v")),
+        F.struct(F.col("item_b").alias("j"), F.col("item_a").alias("i"), F.col("similarity").alias("v")))))
+    left = r.withColumn("q", every(item_blocks)).select(
+        block(one_of("u", user_blocks), F.col("q")), "u", F.lit(None).cast(kinds[1]).alias("i"), "j", "v")
+    right = both.withColumn("p", every(user_blocks)).select(
+        block(F.col("p"), one_of("i", item_blocks)), F.lit(None).cast(kinds[0]).alias("u"), "i", "j", "v")
+    best = (left.unionByName(right).repartition(user_blocks * item_blocks, "block")
+            .sortWithinPartitions("block", F.col("u").asc_nulls_first(), "j")
+            .mapInArrow(lambda batches: _best_by_block(batches, n), f"u {kinds[0]}, i {kinds[1]}, score double"))
     # scores equal in exact arithmetic may differ in the last bits with the
     # summation order, so ranking compares them at 9 decimals
     w = Window.partitionBy("u").orderBy(F.round("score", 9).desc(), F.col("i"))

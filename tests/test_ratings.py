@@ -61,3 +61,22 @@ def test_recommend_blocks_do_not_change_the_result(spark):
     for size in (1, 1000):
         got = recommend(current, sims, block_ratings=size, block_sims=size).orderBy("rank").collect()
         assert [(r.user_id, r.movie_id, round(r.score, 6), r["rank"]) for r in got] == [(1, 4, 3.5, 1), (1, 3, 3.0, 2)]
+
+
+def test_recommend_holds_one_batch_of_ratings():
+    import pyarrow as pa
+    from quarry.operators.recommend import _best_by_block
+    kinds = pa.schema([("block", pa.int32()), ("u", pa.int64()), ("i", pa.int64()), ("j", pa.int64()), ("v", pa.float64())])
+    passed = []
+
+    def batches():
+        # Made-up similarities of item 9 with items 1 and 2, then two ratings of each user.
+        yield pa.RecordBatch.from_arrays([[0, 0], [None, None], [9, 9], [1, 2], [0.5, 0.5]], schema=kinds)
+        for user in range(100):
+            passed.append(user)
+            yield pa.RecordBatch.from_arrays([[0, 0], [user, user], [None, None], [1, 2], [4.0, 2.0]], schema=kinds)
+
+    results = _best_by_block(batches(), 10)
+    assert next(results).to_pylist() == [{"u": 0, "i": 9, "score": 3.0}]
+    assert len(passed) == 2
+    assert sum(r.num_rows for r in results) == 99
