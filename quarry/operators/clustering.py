@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,31 +46,56 @@ def centroids_of(assigned: DataFrame, col: str, cluster: str = "cluster") -> Dat
     return members.join(vec, cluster).select(cluster, "members", "centroid")
 
 
+def _sums_per_cluster(points: DataFrame, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Member count and vector sum of each cluster of nearest points (one array column, ``v``),
+    and the squared distance of all points to their centroids.
+
+    A task returns one row per cluster. They are added in the order of the partitions,
+    so equal memberships give equal sums to the last bit."""
+    k, dim = cents.shape
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, sums, cost = np.zeros(k, np.int64), np.zeros((k, dim)), np.zeros(k)
+        for batch in batches:
+            v = batch["v"].flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dim)
+            distance = np.stack([((v - c) ** 2).sum(1) for c in cents])
+            cluster = distance.argmin(0)
+            cost += np.bincount(cluster, distance.min(0), k)
+            members += np.bincount(cluster, minlength=k)
+            for c in np.unique(cluster):
+                sums[c] += v[cluster == c].sum(0)
+        yield pa.RecordBatch.from_pydict({"cluster": pa.array(range(k), pa.int32()), "members": members, "total": sums.tolist(), "cost": cost})
+
+    members, sums, cost = np.zeros(k, np.int64), np.zeros((k, dim)), 0.0
+    for r in points.mapInArrow(add, "cluster int, members bigint, total array<double>, cost double").collect():
+        members[r["cluster"]] += r["members"]
+        sums[r["cluster"]] += r["total"]
+        cost += r["cost"]
+    return members, sums, cost
+
+
 def lloyd(df: DataFrame, col: str, seeds: list[list[float]], max_iter: int = 100) -> tuple[list, float, int]:
-    """Lloyd iterations from given seeds with DataFrame passes; only the k
-    centroids travel to the driver. A cluster without members moves to the row
+    """Lloyd iterations from given seeds, one pass over the rows each; only sums per
+    cluster travel to the driver. A cluster without members moves to the row
     farthest from its centroid, so none stays empty while rows differ enough.
     Returns (centroids, cost, iterations)."""
-    cents = [list(map(float, c)) for c in seeds]
+    cents = np.array(seeds, float)
+    points = df.where(valid_vectors(df, col, cents.shape[1])).select(F.col(col).alias("v"))
     it = 0
     for it in range(1, max_iter + 1):
-        a = nearest(df, col, cents)
-        rows = centroids_of(a, col).collect()
-        new = list(cents)
-        for r in rows:
-            new[r["cluster"]] = list(r["centroid"])
-        empty = sorted(set(range(len(cents))) - {r["cluster"] for r in rows})
-        if empty:
-            far = a.where(F.col("distance") > 0).groupBy(col).agg(F.max("distance").alias("far")).orderBy(
-                F.col("far").desc(), col).limit(len(empty))
+        members, sums, _ = _sums_per_cluster(points, cents)
+        new = np.where(members[:, None] > 0, sums / np.maximum(members, 1)[:, None], cents)
+        empty = np.flatnonzero(members == 0)
+        if len(empty):
+            far = nearest(df, col, cents.tolist()).where(F.col("distance") > 0).groupBy(col).agg(
+                F.max("distance").alias("far")).orderBy(F.col("far").desc(), col).limit(len(empty))
             for c, r in zip(empty, far.collect()):
-                new[c] = [float(x) for x in r[col]]
-        moved = max(sum((p - q) ** 2 for p, q in zip(c0, c1)) for c0, c1 in zip(cents, new))
+                new[c] = r[col]
+        settled = np.array_equal(cents, new)
         cents = new
-        if moved == 0:
+        if settled:
             break
-    cost = nearest(df, col, cents).agg(F.sum("distance")).first()[0] or 0.0
-    return cents, float(cost), it
+    return cents.tolist(), _sums_per_cluster(points, cents)[2], it
 
 
 def ml_kmeans(df: DataFrame, col: str, k: int, seed: int, max_iter: int) -> tuple[list, float]:
