@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import search_terms
 from quarry.operators.joins import broadcast_if_small
+from quarry.session import shuffle_parts
 
 # Runs of two or more word characters: Unicode letters, decimal digits, underscore.
 WORD_RUN_PATTERN = r"[\p{L}\p{Nd}_]{2,}"
@@ -25,13 +26,20 @@ def english_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def term_counts(docs: DataFrame, tokens: Column, doc: str = "doc_id") -> DataFrame:
+def text_parts(docs: DataFrame, text: str = "text", part_bytes: int = 16 << 20) -> int:
+    """Partitions that hold about ``part_bytes`` of text each, at least the session's
+    number, so that counting terms takes no more memory a task in a larger corpus."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(shuffle_parts(docs.sparkSession), -(-size // part_bytes))
+
+
+def term_counts(docs: DataFrame, tokens: Column, parts: int, doc: str = "doc_id") -> DataFrame:
     """(doc, term, tf) for every term of every document.
 
-    Documents are hash-distributed on their id first; the term counts, the
+    Documents are hash-distributed on their id over ``parts`` partitions first; the term counts, the
     per-document norms and windows downstream then all reuse that one
     distribution instead of shuffling the counts again per step."""
-    by_doc = docs.repartition(F.col(doc))
+    by_doc = docs.repartition(parts, F.col(doc))
     return by_doc.select(F.col(doc).alias("doc_id"), F.explode(tokens).alias("term")).groupBy("doc_id", "term").agg(
         F.count("*").alias("tf"))
 
@@ -45,7 +53,7 @@ def tfidf_vocabulary(docs: DataFrame, stop_words: list[str], min_df: int = 2, ma
     spark = docs.sparkSession
     toks = F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD_RUN_PATTERN), 0)
     stops = spark.createDataFrame([(w,) for w in stop_words] or [("",)], "term string")
-    tf = term_counts(docs, toks).join(F.broadcast(stops), "term", "left_anti")
+    tf = term_counts(docs, toks, text_parts(docs, text)).join(F.broadcast(stops), "term", "left_anti")
     n_docs = docs.count()
     stats = tf.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total"))
     vocab = stats.where((F.col("df") >= min_df) & (F.col("df") <= max_df * n_docs)).orderBy(
