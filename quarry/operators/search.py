@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import search_terms
-from quarry.operators.joins import broadcast_if_small
 from quarry.session import shuffle_parts
 
 # Runs of two or more word characters: Unicode letters, decimal digits, underscore.
@@ -107,11 +106,14 @@ def search_weights(docs: DataFrame, text: str = "text") -> DataFrame:
     """(doc_id, term, positions, nw): the term's places among the document's tokens,
     from 0, and tf * ln(1 + N / df) divided by the document's weight-vector length
     over all its terms."""
-    placed = docs.repartition("doc_id").select("doc_id", F.posexplode(search_terms(F.col(text))).alias("place", "term"))
+    parts = text_parts(docs, text)
+    placed = docs.repartition(parts, "doc_id").select("doc_id", F.posexplode(search_terms(F.col(text))).alias("place", "term"))
     tf = placed.groupBy("doc_id", "term").agg(F.array_sort(F.collect_list("place")).alias("positions")).withColumn(
         "tf", F.size("positions"))
     df = tf.groupBy("term").agg(F.count("*").alias("df"))
-    w = tf.join(broadcast_if_small(df), "term").withColumn("w", F.col("tf") * F.ln(1 + F.lit(float(docs.count())) / F.col("df")))
+    # only the terms' document counts are held in memory; the positions pass by unsorted
+    w = tf.join(df.hint("shuffle_hash"), "term").repartition(parts, "doc_id").withColumn(
+        "w", F.col("tf") * F.ln(1 + F.lit(float(docs.count())) / F.col("df")))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
     return w.select("doc_id", "term", "positions", (F.col("w") / norm).alias("nw"))
 

@@ -12,13 +12,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.search import query_terms, search_weights
-from quarry.session import run_dir, scratch_root, shuffle_parts
+from quarry.operators.search import query_terms, search_weights, text_parts
+from quarry.session import run_dir, scratch_root
 
 
 def write_index(docs: DataFrame, folder: str, text: str = "text") -> None:
     """Write the index of ``docs`` to a new ``folder``."""
-    (search_weights(docs, text).repartitionByRange(shuffle_parts(docs.sparkSession), "term", "doc_id")
+    (search_weights(docs, text).repartitionByRange(text_parts(docs, text), "term", "doc_id")
      .sortWithinPartitions("term", "doc_id").write.option("parquet.block.size", 16 << 20).parquet(folder))
 
 
