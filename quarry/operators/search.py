@@ -71,15 +71,16 @@ def hashed_features(docs: DataFrame, n_features: int = 1 << 18, use_idf: bool =
     The bucket is Spark SQL's ``hash`` of the term modulo n_features. Spark ML's
     HashingTF puts most terms into other buckets, so don't mix the two."""
     toks = F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD_RUN_PATTERN), 0)
+    terms = docs.repartition(text_parts(docs, text), "doc_id").select("doc_id", F.explode(toks).alias("term"))
     if stop_words:
-        stops = F.array(*[F.lit(w) for w in stop_words])
-        toks = F.filter(toks, lambda t: ~F.array_contains(stops, t))
-    tf = docs.select("doc_id", F.explode(toks).alias("term")).select(
+        terms = terms.where(~F.col("term").isin(stop_words))
+    tf = terms.select(
         "doc_id", F.pmod(F.hash("term"), F.lit(n_features)).alias("index")).groupBy("doc_id", "index").agg(
         F.count("*").cast("double").alias("w"))
     if use_idf:
         n_docs = docs.count()
         dfs = tf.groupBy("index").agg(F.count("*").alias("df"))
+        dfs = F.broadcast(dfs) if n_features <= 1 << 20 else dfs.hint("shuffle_hash")
         tf = tf.join(dfs, "index").withColumn("w", F.col("w") * F.ln(F.lit(n_docs + 1.0) / (F.col("df") + 1)))
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
     return tf.select("doc_id", "index", F.when(norm > 0, F.col("w") / norm).otherwise(0.0).alias("weight"))
