@@ -230,11 +230,13 @@ def latent_semantics(vectors: DataFrame, k: int) -> DataFrame:
     """Truncated SVD of the document-term matrix (``doc_id`` and sparse ``features``):
     each document's k latent coordinates U * S. A document without terms gets zeros;
     when the matrix has a rank below k, there are fewer coordinates."""
-    from pyspark.mllib.linalg import Vectors
     from pyspark.mllib.linalg.distributed import RowMatrix
+    from pyspark.mllib.util import MLUtils
 
-    rows = vectors.select("features").rdd.map(lambda r: Vectors.fromML(r["features"]))
+    # the decomposition passes over the rows many times
+    rows = MLUtils.convertVectorColumnsFromML(vectors.select("features"), "features").persist()
     axes = RowMatrix(rows).computeSVD(k).V.toArray()
+    rows.unpersist()
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
