@@ -9,7 +9,8 @@ import numpy as np
 
 WHITE = b" \t\n\v\f\r"
 _BASE = 0x9E3779B97F4A7C15 | 1
-_SLICE = 1 << 21
+#: Bytes of text hashed at once; the arrays of a slice take up to a hundred times as much.
+_SLICE = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -82,6 +83,6 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
 
 def run_hashes(words: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Hashes of the word runs from each ``start`` up to before each ``stop``."""
-    up, down = _powers(1 << max(21, (len(words) - 1).bit_length()))
+    up, down = _powers(1 << max(19, (len(words) - 1).bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:len(words)])])
     return mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))

@@ -136,3 +136,14 @@ def test_selection_with_many_equal_rows(spark):
     for k in (1, 200, 201, 450, 900):
         assert kth_key(rows, ["x", "y"], k, pivots=3) == in_order[k - 1]
     assert kth_key(rows, ["x", "y"], 901) is None
+
+
+def test_hashing_words_takes_little_memory():
+    import tracemalloc
+    from quarry.llm.toxicity import _sentences
+    texts = ["Made up for the test. " * 50] * 4_000
+    tracemalloc.start()
+    assert sum(count for _, _, count in _sentences(texts)) == 200_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
