@@ -117,46 +117,68 @@ def cluster_vectors(vectors: DataFrame, k: int, fit_fraction: float = 1.0, seed:
     return model.transform(vectors).select("doc_id", F.col("prediction").cast("int").alias("cluster"))
 
 
-def silhouette(df: DataFrame, col: str, cluster: str, block_rows: int = 2000) -> DataFrame:
+def _by_cluster(block: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """A block's ids, vectors and clusters in the order of the clusters, each distinct cluster and its first row."""
+    block = block.sort_values("c", kind="stable")
+    clusters, first = np.unique(block["c"].to_numpy(), return_index=True)
+    return block["id"].to_numpy(), np.stack(block["v"].to_numpy()).astype(float), block["c"].to_numpy(), clusters, first
+
+
+def _distance_sums(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Sum ``s`` and number ``m`` of the distances from every row of two blocks to each cluster of the other block.
+
+    Distances are made for a few rows at a time. A block that meets itself counts once, without a row's distance to itself."""
+    if left.empty or right.empty:
+        return pd.DataFrame({"id": [], "oc": [], "s": [], "m": []})
+    (ids, a, own, clusters, first), (other_ids, b, _, other_clusters, other_first) = _by_cluster(left), _by_cluster(right)
+    there, back = np.zeros((len(a), len(other_clusters))), np.zeros((len(clusters), len(b)))
+    itself = np.zeros(there.shape, np.int64)
+    squares, step = (b * b).sum(1), max(1, 4_000_000 // len(b))
+    for rows in (slice(at, at + step) for at in range(0, len(a), step)):
+        d = (-2 * a[rows]) @ b.T
+        d += (a[rows] * a[rows]).sum(1)[:, None]
+        d += squares
+        np.sqrt(np.maximum(d, 0.0, out=d), out=d)
+        if key[0] == key[1]:
+            same = ids[rows, None] == other_ids
+            d[same] = 0.0
+            itself[rows] = np.add.reduceat(same, other_first, axis=1, dtype=np.int64)
+        else:
+            here, start = np.unique(own[rows], return_index=True)
+            back[np.searchsorted(clusters, here)] += np.add.reduceat(d, start, axis=0)
+        there[rows] = np.add.reduceat(d, other_first, axis=1)
+
+    def long(ids: np.ndarray, clusters: np.ndarray, sums: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"id": np.repeat(ids, len(clusters)), "oc": np.tile(clusters, len(ids)), "s": sums.ravel(), "m": counts.ravel()})
+
+    out = long(ids, other_clusters, there, np.diff(np.append(other_first, len(b))) - itself)
+    if key[0] == key[1]:
+        return out
+    sizes = np.diff(np.append(first, len(a)))
+    return pd.concat([out, long(other_ids, clusters, back.T, np.tile(sizes, (len(b), 1)))])
+
+
+def block_count(rows: int, clusters: int, block_rows: int) -> int:
+    """Blocks for ``silhouette``: at most twelve until one would be too large for a task."""
+    largest = max(1, min(block_rows, 5_000_000 // max(clusters, 1)))
+    return max(1, min(12, -(-rows // 1000)), -(-rows // largest))
+
+
+def silhouette(df: DataFrame, col: str, cluster: str, block_rows: int = 100_000) -> DataFrame:
     """Exact mean silhouette with Euclidean distance over all rows.
 
-    Rows are cut into blocks of about ``block_rows``; every ordered pair of
-    blocks meets in one task (an equi-join on the block pair, the right block
-    copied once per left block), where numpy computes the block's distance
-    matrix and folds it straight into per-(row, cluster) distance sums. The
-    n x n distances are never materialised as rows, and each task's memory
-    is bounded by the block size."""
-    spark = df.sparkSession
-    rows = df.select(F.col("vec_id").alias("id"), F.col(cluster).alias("c"),
-                     F.transform(F.col(col), lambda x: x.cast("double")).alias("v")).checkpoint()
-    n = rows.count()
-    nb = max(1, -(-n // block_rows))
-    blocked = rows.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int"))
-    left = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))).select(
-        F.col("blk").alias("p"), F.col("other").alias("q"), "id", "c", "v")
-    right = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))).select(
-        F.col("other").alias("p"), F.col("blk").alias("q"), "id", "c", "v")
-
-    def fold(l: pd.DataFrame, r: pd.DataFrame) -> pd.DataFrame:
-        if l.empty or r.empty:
-            return pd.DataFrame({"id": [], "oc": [], "s": [], "m": []})
-        a = np.stack(l["v"].to_numpy())
-        b = np.stack(r["v"].to_numpy())
-        sq = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * a @ b.T
-        d = np.sqrt(np.maximum(sq, 0.0))
-        same = l["id"].to_numpy()[:, None] == r["id"].to_numpy()[None, :]
-        d[same] = 0.0
-        out = []
-        rc = r["c"].to_numpy()
-        for c in np.unique(rc):
-            mask = rc == c
-            s = d[:, mask].sum(1)
-            cnt = mask.sum() - (same[:, mask].sum(1))
-            out.append(pd.DataFrame({"id": l["id"].to_numpy(), "oc": c, "s": s, "m": cnt}))
-        return pd.concat(out)
-
+    Every two blocks of rows meet once, in one task that folds their distances
+    straight into sums per row and cluster. There are at most twelve blocks until one would
+    have more than ``block_rows`` rows (fewer with many clusters), so a row is copied
+    equally often in a larger table; beyond that, the block size bounds a task's memory."""
+    rows = df.select(F.col("vec_id").alias("id"), F.col(cluster).alias("c"), F.col(col).alias("v")).checkpoint()
+    n, n_clusters = rows.count(), rows.select("c").distinct().count()
+    blocks = block_count(n, n_clusters, block_rows)
+    own = rows.withColumn("own", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    left = own.select(F.col("own").alias("p"), F.explode(F.sequence("own", F.lit(blocks - 1))).alias("q"), "id", "c", "v")
+    right = own.select(F.explode(F.sequence(F.lit(0), "own")).alias("p"), F.col("own").alias("q"), "id", "c", "v")
     sums = left.groupBy("p", "q").cogroup(right.groupBy("p", "q")).applyInPandas(
-        fold, "id bigint, oc int, s double, m bigint")
+        _distance_sums, "id bigint, oc int, s double, m bigint")
     per = sums.groupBy("id", "oc").agg(F.sum("s").alias("s"), F.sum("m").alias("m"))
     mine = rows.select("id", "c")
     j = per.join(mine, "id")
@@ -167,7 +189,6 @@ def silhouette(df: DataFrame, col: str, cluster: str, block_rows: int = 2000) ->
     s = a.join(b, "id", "left").select(
         F.when(F.col("alone") | F.col("b").isNull(), 0.0).otherwise(
             (F.col("b") - F.col("a")) / F.greatest("a", "b")).alias("s"))
-    n_clusters = rows.select("c").distinct().count()
     res = s.agg(F.count("*").alias("rows"), F.avg("s").alias("silhouette"))
     if n_clusters < 2:
         res = res.select("rows", F.lit(None).cast("double").alias("silhouette"))

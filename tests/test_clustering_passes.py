@@ -17,3 +17,10 @@ def test_lloyd_takes_one_pass_an_iteration(spark):
     assert np.isclose(cost, distance.min(1).sum())
     for c in range(4):
         assert np.allclose(cents[c], points[distance.argmin(1) == c].mean(0))
+
+
+def test_silhouette_copies_rows_equally_often_in_larger_tables():
+    from quarry.operators.clustering import block_count
+    assert block_count(60_000, 10, 100_000) == block_count(600_000, 10, 100_000) == 12
+    assert block_count(6_000_000, 10, 100_000) == 60
+    assert block_count(600_000, 1_000, 100_000) == 120
