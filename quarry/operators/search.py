@@ -103,20 +103,28 @@ def document_vectors(docs: DataFrame, stop_words: list[str], max_features: int =
     return steps.fit(words).transform(words).select("doc_id", "features")
 
 
-def search_weights(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(doc_id, term, positions, nw): the term's places among the document's tokens,
-    from 0, and tf * ln(1 + N / df) divided by the document's weight-vector length
-    over all its terms."""
+def term_weights(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(term, idf): ln(1 + N / df) of every term of the documents."""
+    by_doc = docs.repartition(text_parts(docs, text), "doc_id")
+    terms = by_doc.select("doc_id", F.explode(F.array_distinct(search_terms(F.col(text)))).alias("term")).distinct()
+    return terms.groupBy("term").agg(F.ln(1 + F.lit(float(docs.count())) / F.count("*")).alias("idf"))
+
+
+def postings(docs: DataFrame, weights: DataFrame, text: str = "text") -> DataFrame:
+    """(doc_id, term, positions, share): the term's places among the document's tokens,
+    from 0, and their number divided by the length of the document's weight vector
+    over all its terms. A share times the term's idf is its normalised weight.
+
+    Only the counts of terms travel to their ``weights``; the positions stay with their document."""
     parts = text_parts(docs, text)
-    placed = docs.repartition(parts, "doc_id").select("doc_id", F.posexplode(search_terms(F.col(text))).alias("place", "term"))
-    tf = placed.groupBy("doc_id", "term").agg(F.array_sort(F.collect_list("place")).alias("positions")).withColumn(
-        "tf", F.size("positions"))
-    df = tf.groupBy("term").agg(F.count("*").alias("df"))
-    # only the terms' document counts are held in memory; the positions pass by unsorted
-    w = tf.join(df.hint("shuffle_hash"), "term").repartition(parts, "doc_id").withColumn(
-        "w", F.col("tf") * F.ln(1 + F.lit(float(docs.count())) / F.col("df")))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
-    return w.select("doc_id", "term", "positions", (F.col("w") / norm).alias("nw"))
+    by_doc = docs.repartition(parts, "doc_id")
+    counts = by_doc.select("doc_id", F.explode(search_terms(F.col(text))).alias("term")).groupBy("doc_id", "term").agg(F.count("*").alias("tf"))
+    w = F.col("tf") * F.col("idf")
+    norms = counts.join(weights.hint("shuffle_hash"), "term").groupBy("doc_id").agg(F.sqrt(F.sum(w * w)).alias("norm"))
+    placed = by_doc.select("doc_id", F.posexplode(search_terms(F.col(text))).alias("place", "term")).groupBy("doc_id", "term").agg(
+        F.array_sort(F.collect_list("place")).alias("positions"))
+    return placed.join(norms.repartition(parts, "doc_id").hint("shuffle_hash"), "doc_id").select(
+        "doc_id", "term", "positions", (F.size("positions") / F.col("norm")).alias("share"))
 
 
 def query_terms(spark, query: str) -> DataFrame:

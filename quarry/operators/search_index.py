@@ -1,7 +1,8 @@
 """A stored inverted index for ranked text search.
 
 The index holds one row per document and term with the term's positions and its
-share of the document's length, so a score is a sum of a few stored numbers. Rows are sorted by
+share of the document's length, and one row per term with its weight, so a score is a sum of
+products of a few stored numbers. Rows are sorted by
 term over many files: Parquet's own statistics let a search skip all row groups that
 have none of its terms, and a term that most documents have spans several files.
 """
@@ -12,14 +13,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.search import query_terms, search_weights, text_parts
+from quarry.operators.search import postings, query_terms, term_weights, text_parts
 from quarry.session import run_dir, scratch_root
 
 
 def write_index(docs: DataFrame, folder: str, text: str = "text") -> None:
     """Write the index of ``docs`` to a new ``folder``."""
-    (search_weights(docs, text).repartitionByRange(text_parts(docs, text), "term", "doc_id")
-     .sortWithinPartitions("term", "doc_id").write.option("parquet.block.size", 16 << 20).parquet(folder))
+    term_weights(docs, text).write.parquet(f"{folder}/terms")
+    weights = docs.sparkSession.read.parquet(f"{folder}/terms")
+    (postings(docs, weights, text).repartitionByRange(text_parts(docs, text), "term", "doc_id")
+     .sortWithinPartitions("term", "doc_id").write.option("parquet.block.size", 16 << 20).parquet(f"{folder}/postings"))
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, term, positions, nw) of a written index, ``nw`` being the normalised weight."""
+    return spark.read.parquet(f"{folder}/postings").join(spark.read.parquet(f"{folder}/terms"), "term").select(
+        "doc_id", "term", "positions", (F.col("share") * F.col("idf")).alias("nw"))
 
 
 def stored_index(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -33,7 +42,7 @@ def stored_index(docs: DataFrame, text: str = "text") -> DataFrame:
     file = F.col("_metadata")
     state = docs.select(file["file_path"].alias("path"), file["file_size"].alias("size"), file["file_modification_time"].alias("time")).distinct()
     state = state.agg(F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("path", "size", "time")))), 256)).first()[0]
-    entry = f"{scratch_root(spark)}/search-index/{text}-positions-{state}"
+    entry = f"{scratch_root(spark)}/search-index/{text}-postings-{state}"
     try:
         folder = spark.read.schema("folder string").parquet(entry).agg(F.min("folder")).first()[0]
     except AnalysisException:
@@ -42,7 +51,7 @@ def stored_index(docs: DataFrame, text: str = "text") -> DataFrame:
         folder = run_dir(spark, "search_index")
         write_index(docs, folder, text)
         spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(entry)
-    return spark.read.parquet(folder)
+    return read_index(spark, folder)
 
 
 def rank_documents(index: DataFrame, query: str, k: int = 10, among: DataFrame | None = None) -> DataFrame:

@@ -45,3 +45,12 @@ def test_search_reads_only_matching_terms(spark, tmp_path):
     ranked = search_index.rank_documents(search_index.stored_index(docs), "cat", 5)
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(term,cat)" in plan or "In(term, [cat])" in plan
+
+
+def test_positions_stay_with_their_document_while_weights_are_made(spark, tmp_path):
+    from quarry.operators.search import postings, term_weights
+    docs = _write(spark, f"{tmp_path}/docs", TEXTS)
+    found = postings(docs, term_weights(docs))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("ObjectHashAggregate") < plan.index("Exchange")
+    assert {(r["doc_id"], r["term"]): r["positions"] for r in found.collect()}[1, "the"] == [0, 3]
