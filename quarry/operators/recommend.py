@@ -73,37 +73,78 @@ def item_cosine(current: DataFrame, user: str = "user_id", item: str = "movie_id
     return j.select(F.col("a").alias("item_a"), F.col("b").alias("item_b"), sim.alias("similarity"))
 
 
-class _Similarities:
-    """One block of candidate items' similarities, as sparse rows by neighbour."""
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
 
-    def __init__(self, items: np.ndarray, neighbours: np.ndarray, weight: np.ndarray):
-        """``neighbours`` is in ascending order."""
-        self.items, self.column = np.unique(items, return_inverse=True)
-        self.neighbours, first = np.unique(neighbours, return_index=True)
-        self.first, self.size, self.weight = first, np.diff(np.append(first, len(neighbours))), weight
 
-    def best(self, ratings: tuple[np.ndarray, ...], n: int) -> list[np.ndarray]:
+class _Similarities:
+    """One block of candidate items' similarities, as sparse rows by neighbour.
+
+    They are added in ascending order of the neighbours. One takes 16 bytes until the
+    last is there, then 12: its candidate's number in the block and its weight."""
+
+    def __init__(self):
+        self.parts, self.runs, self.size = [], [], 0
+
+    def add(self, items: np.ndarray, neighbours: np.ndarray, weight: np.ndarray) -> None:
+        first = _runs(neighbours)
+        self.runs.append((neighbours[first], first + self.size))
+        self.parts.append((items.copy(), weight.copy()))  # the batch they came in is freed
+        self.size += len(items)
+
+    def close(self) -> None:
+        """All similarities of the block are there."""
+        neighbours, first = (np.concatenate(c) for c in zip(*self.runs))
+        self.neighbours, at = np.unique(neighbours, return_index=True)
+        self.first = first[at]
+        self.sizes = np.diff(np.append(self.first, self.size))
+        self.items = np.unique(np.concatenate([np.unique(items) for items, _ in self.parts]))
+        self.column, self.weight = np.empty(self.size, np.int32), np.empty(self.size)
+        end = self.size
+        while self.parts:
+            items, weight = self.parts.pop()
+            here = slice(end - len(items), end)
+            self.column[here], self.weight[here] = np.searchsorted(self.items, items), weight
+            end -= len(items)
+
+    def best(self, ratings: tuple[np.ndarray, ...], n: int, step: int = 1 << 17) -> list[np.ndarray]:
         """Users, items and scores of the n best candidates per user.
 
-        ``ratings`` has users in order, their rated items and ratings. A user touches
-        each similarity at most once, so one user's step is never larger than the block."""
+        ``ratings`` has user after user, their rated items and ratings. Users are scored
+        together as long as their candidates number up to ``step``, and about as many
+        similarities are looked up at a time."""
         by, rated, value = ratings
         row, own = (np.where(ids[at] == rated, at, -1) for ids in (self.neighbours, self.items)
                     for at in [np.minimum(np.searchsorted(ids, rated), len(ids) - 1)])
-        users, start = np.unique(by, return_index=True)
+        start, width = _runs(by), len(self.items)
+        users, start = by[start], np.append(start, len(by))
+        touched = np.append(0, np.cumsum(np.where(row >= 0, self.sizes[row], 0)))
         found = [(users[:0], self.items[:0], np.zeros(0))]
-        for user, here in zip(users, map(slice, start, np.append(start[1:], len(by)))):
-            known = row[here] >= 0
-            begin, size = self.first[row[here][known]], self.size[row[here][known]]
-            at = np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
-            target, w = self.column[at], self.weight[at]
-            count = np.bincount(target, minlength=len(self.items))
-            count[own[here][own[here] >= 0]] = 0
-            norm = np.bincount(target, np.abs(w), len(self.items))
-            open_items = np.flatnonzero((count >= 2) & (norm != 0))
-            score = (np.bincount(target, w * np.repeat(value[here][known], size), len(self.items))[open_items] / norm[open_items])
-            best = np.argsort(-np.round(score, 9), kind="stable")[:n]
-            found.append((np.full(len(best), user), self.items[open_items[best]], score[best]))
+        group = max(1, step // width)
+        for low in range(0, len(users), group):
+            who = users[low:low + group]
+            begin, end = start[low], start[low + len(who)]
+            line = np.repeat(np.arange(len(who)) * width, np.diff(start[low:low + len(who) + 1]))
+            cells = len(who) * width
+            count, norm, score = np.zeros(cells, int), np.zeros(cells), np.zeros(cells)
+            cuts = np.searchsorted(touched[begin:end], np.arange(touched[begin] + step, touched[end], step)) + begin
+            for some in map(slice, [begin, *cuts], [*cuts, end]):
+                known = np.flatnonzero(row[some] >= 0)
+                at, size = self.first[row[some][known]], self.sizes[row[some][known]]
+                at = np.arange(size.sum()) + np.repeat(at - (np.cumsum(size) - size), size)
+                cell = self.column[at] + np.repeat(line[some.start - begin:some.stop - begin][known], size)
+                w = self.weight[at]
+                count += np.bincount(cell, minlength=cells)
+                norm += np.bincount(cell, np.abs(w), cells)
+                score += np.bincount(cell, w * np.repeat(value[some][known], size), cells)
+            rated_here = own[begin:end] >= 0
+            count[line[rated_here] + own[begin:end][rated_here]] = 0
+            usable = (count >= 2) & (norm != 0)
+            score = np.divide(score, norm, out=np.full(cells, -np.inf), where=usable).reshape(-1, width)
+            order = np.argsort(-np.round(score, 9), axis=1, kind="stable")[:, :n]
+            kept = np.take_along_axis(usable.reshape(-1, width), order, 1)
+            found.append((np.repeat(who, kept.sum(1)), self.items[order[kept]], np.take_along_axis(score, order, 1)[kept]))
         return [np.concatenate(c) for c in zip(*found)]
 
 
@@ -120,7 +161,7 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.R
 def _best_by_block(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     """The n best candidates (``u``, ``i``, ``score``) per block and user.
 
-    A block's similarities come first, by neighbour, then its ratings, by user. Only
+    A block's similarities come first, by neighbour, then its ratings, user after user. Only
     the similarities of one block and the ratings of one batch are held at a time."""
     def columns(rows: pa.RecordBatch, names: str) -> tuple[np.ndarray, ...]:
         return tuple(rows[c].to_numpy(zero_copy_only=False) for c in names)
@@ -132,22 +173,25 @@ def _best_by_block(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.Rec
         u, i, score = sims.best((*ratings[:2], np.nan_to_num(ratings[2])), n)
         return pa.RecordBatch.from_arrays([pa.array(u, kinds[0]), pa.array(i, kinds[1]), pa.array(score, pa.float64())], ["u", "i", "score"])
 
-    current, parts, sims, open_user, kinds = None, [], None, [], None
+    current, sims, filling, open_user, kinds = None, None, False, [], None
     for block, is_sim, rows in _pieces(batches):
         kinds = rows.schema.field("u").type, rows.schema.field("i").type
         if block != current:
             if open_user and sims:
                 yield result(joined(open_user))
-            current, parts, sims, open_user = block, [], None, []
+            current, sims, filling, open_user = block, None, False, []
         if is_sim:
-            parts.append(columns(rows, "ijv"))
+            if sims is None:
+                sims, filling = _Similarities(), True
+            sims.add(*columns(rows, "ijv"))
             continue
-        if parts:
-            sims, parts = _Similarities(*joined(parts)), []
+        if filling:
+            sims.close()
+            filling = False
         if sims is None:  # no candidates in this block
             continue
         ratings = columns(rows, "ujv")
-        last = int(np.searchsorted(ratings[0], ratings[0][-1]))
+        last = int(_runs(ratings[0])[-1])
         if last or (open_user and open_user[0][0][0] != ratings[0][0]):
             done = joined([*open_user, tuple(c[:last] for c in ratings)])
             open_user = []
@@ -168,9 +212,10 @@ def recommend(current: DataFrame, similarity: DataFrame, n: int = 10, user: str
     one block of candidate items, lets the ratings of a block of users pass by and
     returns n rows a user. So there is never a row per rating and neighbour, and a
     task's memory follows ``block_sims`` alone. The number of blocks follows from the
-    rows of both sides. Rows without a user or an item are left out."""
+    rows of both sides. A user's ratings travel to the blocks as one row, which holds
+    at most the catalogue's items. Rows without a user or an item are left out."""
     spark = current.sparkSession
-    sims = similarity.where(F.col("similarity").isNotNull())
+    sims = similarity.where("item_a IS NOT NULL AND item_b IS NOT NULL AND similarity IS NOT NULL")
     r = current.select(F.col(user).alias("u"), F.col(item).alias("j"), F.col(rating).cast("double").alias("v")).dropna(
         subset=["u", "j"])
     user_blocks = -(-r.count() // block_ratings) or 1
@@ -189,12 +234,14 @@ def recommend(current: DataFrame, similarity: DataFrame, n: int = 10, user: str
     both = sims.select(F.inline(F.array(
         F.struct(F.col("item_a").alias("j"), F.col("item_b").alias("i"), F.col("similarity").alias("v")),
         F.struct(F.col("item_b").alias("j"), F.col("item_a").alias("i"), F.col("similarity").alias("v")))))
-    left = r.withColumn("q", every(item_blocks)).select(
-        block(one_of("u", user_blocks), F.col("q")), "u", F.lit(None).cast(kinds[1]).alias("i"), "j", "v")
-    right = both.withColumn("p", every(user_blocks)).select(
-        block(F.col("p"), one_of("i", item_blocks)), F.lit(None).cast(kinds[0]).alias("u"), "i", "j", "v")
-    best = (left.unionByName(right).repartition(user_blocks * item_blocks, "block")
-            .sortWithinPartitions("block", F.col("u").asc_nulls_first(), "j")
+    rated = r.groupBy("u").agg(F.collect_list(F.struct("j", "v")).alias("rated"))
+    left = rated.withColumn("q", every(item_blocks)).select(block(one_of("u", user_blocks), F.col("q")), "u", "rated")
+    right = both.withColumn("p", every(user_blocks)).select(block(F.col("p"), one_of("i", item_blocks)), "i", "j", "v")
+    # a partition is one block: similarities by neighbour, then the users, whose ratings are only spread out there
+    blocks = (right.unionByName(left, allowMissingColumns=True).repartitionById(user_blocks * item_blocks, "block")
+              .sortWithinPartitions(F.col("j").asc_nulls_last()))
+    best = (blocks.select("block", "u", "i", "j", "v", F.explode_outer("rated").alias("r"))
+            .select("block", "u", "i", F.coalesce("r.j", "j").alias("j"), F.coalesce("r.v", "v").alias("v"))
             .mapInArrow(lambda batches: _best_by_block(batches, n), f"u {kinds[0]}, i {kinds[1]}, score double"))
     # scores equal in exact arithmetic may differ in the last bits with the
     # summation order, so ranking compares them at 9 decimals

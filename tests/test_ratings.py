@@ -80,3 +80,32 @@ def test_recommend_holds_one_batch_of_ratings():
     assert next(results).to_pylist() == [{"u": 0, "i": 9, "score": 3.0}]
     assert len(passed) == 2
     assert sum(r.num_rows for r in results) == 99
+
+
+def test_recommend_memory_of_a_large_block():
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+    from quarry.operators.recommend import _best_by_block
+    neighbours, candidates = 5000, 200
+
+    def batches():
+        # Made-up similarities of every pair, then one user who rated all neighbours.
+        for first in range(0, neighbours, 50):
+            j = np.repeat(np.arange(first, first + 50), candidates)
+            yield pa.RecordBatch.from_pydict({
+                "block": np.zeros(len(j), np.int32), "u": pa.nulls(len(j), pa.int64()),
+                "i": np.tile(np.arange(candidates) + neighbours, 50), "j": j, "v": np.full(len(j), 0.5)})
+        yield pa.RecordBatch.from_pydict({
+            "block": np.zeros(neighbours, np.int32), "u": np.ones(neighbours, int), "i": pa.nulls(neighbours, pa.int64()),
+            "j": np.arange(neighbours), "v": np.full(neighbours, 3.0)})
+
+    tracemalloc.start()
+    try:
+        best = [row for found in _best_by_block(batches(), 10) for row in found.to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert best == [{"u": 1, "i": neighbours + i, "score": 3.0} for i in range(10)]
+    assert peak < 40 * neighbours * candidates
