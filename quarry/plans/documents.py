@@ -56,17 +56,17 @@ def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_match(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
     """The ``k`` best documents with any word of ``query``; the index is built at the first search."""
-    return search_index.rank_documents(search_index.stored_index(_docs(spark, data_dir)), query, k)
+    return search_index.rank_documents(search_index.stored_index(read_table(spark, data_dir, "documents")), query, k)
 
 
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index that searches read: each term's documents, positions and weights."""
-    return search_index.stored_index(_docs(spark, data_dir)).select("term", "doc_id", "positions", F.col("nw").alias("weight"))
+    return search_index.stored_index(read_table(spark, data_dir, "documents")).select("term", "doc_id", "positions", F.col("nw").alias("weight"))
 
 
 def search_filtered(spark: SparkSession, data_dir: str, query: str = DEFAULT_QUERY, k: int = 10) -> DataFrame:
     """As :func:`search_match`, among documents of more than 1,000 characters."""
-    docs = _docs(spark, data_dir)
+    docs = read_table(spark, data_dir, "documents")
     return search_index.rank_documents(search_index.stored_index(docs), query, k, docs.where("n_chars > 1000"))
 
 

@@ -54,3 +54,16 @@ def test_positions_stay_with_their_document_while_weights_are_made(spark, tmp_pa
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.index("ObjectHashAggregate") < plan.index("Exchange")
     assert {(r["doc_id"], r["term"]): r["positions"] for r in found.collect()}[1, "the"] == [0, 3]
+
+
+def test_text_is_not_dealt_out_before_the_build(spark, tmp_path, monkeypatch):
+    from quarry.plans import documents
+    spark.createDataFrame([(i, t, len(t or "")) for i, t in TEXTS.items()], "doc_id bigint, text string, n_chars bigint").coalesce(1).write.parquet(
+        f"{tmp_path}/documents.parquet")
+    plans = []
+    build = search_index.stored_index
+    monkeypatch.setattr(search_index, "stored_index",
+                        lambda docs: plans.append(docs._jdf.queryExecution().executedPlan().toString()) or build(docs))
+    for search in (documents.search_match, documents.search_filtered, documents.build_search_index):
+        search(spark, str(tmp_path))
+    assert len(plans) == 3 and not any("Exchange" in p for p in plans)
